@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators.ordering import exact_quantiles, running_totals
+from shoplens.session import checkpoint_root
 
 SHARE_FLOOR = 0.0001
 SCORE_BINS = 10
@@ -54,7 +55,11 @@ def auc_by_group(df: DataFrame, group_cols: Sequence[str], score: str, label: st
 def evaluate_model(log: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Per model version and week: rows, positives, AUC, and precision, recall and
     positive rate at ``score >= threshold``, over rows with both score and label."""
-    rows = _with_week(dedupe_predictions(log)).filter(F.col("score").isNotNull() & F.col("label").isNotNull())
+    return _evaluate(_with_week(dedupe_predictions(log)), threshold)
+
+
+def _evaluate(weekly: DataFrame, threshold: float = 0.5) -> DataFrame:
+    rows = weekly.filter(F.col("score").isNotNull() & F.col("label").isNotNull())
     predicted = F.col("score") >= threshold
     counts = rows.groupBy("model_version", "week").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -90,7 +95,11 @@ def score_bin(score: Column, bins: int = SCORE_BINS) -> Column:
 def score_drift(log: DataFrame, bins: int = SCORE_BINS) -> DataFrame:
     """Per model version and week: rows, mean score, and the PSI of the week's
     score distribution against the version's first scored week."""
-    scored = _with_week(dedupe_predictions(log)).filter(F.col("score").isNotNull()).withColumn("bin", score_bin(F.col("score"), bins))
+    return _drift(_with_week(dedupe_predictions(log)), bins)
+
+
+def _drift(weekly: DataFrame, bins: int = SCORE_BINS) -> DataFrame:
+    scored = weekly.filter(F.col("score").isNotNull()).withColumn("bin", score_bin(F.col("score"), bins))
     weeks = scored.groupBy("model_version", "week").agg(F.count(F.lit(1)).alias("rows"), F.avg("score").alias("mean_score"))
     counts = scored.groupBy("model_version", "week", "bin").agg(F.count(F.lit(1)).alias("n"))
     grid = weeks.select("model_version", "week", "rows", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
@@ -109,14 +118,19 @@ METRICS = ("auc", "precision", "recall", "positive_rate", "null_score_rate", "sc
 
 
 def weekly_metrics(log: DataFrame) -> DataFrame:
-    """Every monitored metric per model version and week, one row per metric."""
-    base = _with_week(dedupe_predictions(log))
+    """Every monitored metric per model version and week, one row per metric.
+
+    The de-duplicated log feeds three aggregations; it is materialised once
+    in the shared checkpoint folder instead of being de-duplicated three times.
+    """
+    checkpoint_root(log.sparkSession)
+    base = _with_week(dedupe_predictions(log)).checkpoint()
     rates = base.groupBy("model_version", "week").agg(
         F.try_divide(F.count_if(F.col("score").isNull()), F.count(F.lit(1))).alias("null_score_rate"),
         F.try_divide(F.count_if(F.col("label") == 1), F.count_if(F.col("label").isNotNull())).alias("label_rate"),
     )
-    quality = evaluate_model(log).select("model_version", "week", "auc", "precision", "recall", "positive_rate")
-    drift = score_drift(log).select("model_version", "week", F.col("psi").alias("score_psi"))
+    quality = _evaluate(base).select("model_version", "week", "auc", "precision", "recall", "positive_rate")
+    drift = _drift(base).select("model_version", "week", F.col("psi").alias("score_psi"))
     wide = rates.join(quality, ["model_version", "week"], "left").join(drift, ["model_version", "week"], "left")
     long = wide.select("model_version", "week", *[F.col(m).cast("double").alias(m) for m in METRICS]).unpivot(
         ["model_version", "week"], list(METRICS), "metric", "value"
@@ -165,7 +179,8 @@ def feature_drift(baseline: DataFrame, current: DataFrame, features: Sequence[st
     Cut points are the baseline's exact deciles (a value equal to a cut point
     falls in the lower bin); NULLs form a bin of their own.
     """
-    cuts = {f: [c for c in exact_quantiles(baseline, f, DECILES) if c is not None] for f in features}
+    deciles = exact_quantiles(baseline, list(features), DECILES)
+    cuts = {f: [c for c in deciles[f] if c is not None] for f in features}
     base_rows, cur_rows = baseline.count(), current.count()
 
     def binned(df: DataFrame, rows: int, name: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Running totals and row numbers that stay balanced when one group is huge.
 
 A plain ``Window.partitionBy(key).orderBy(...)`` sends every row of a key to
-one task; a key that holds a third of the data then runs in one task, and
-adaptive execution cannot split a window. Here the rows are range-partitioned
-on (group, order) instead, so a large group spans many slices. Each slice
-computes its local running sum, the per-(slice, group) totals -- one row per
-group per slice -- give each slice's offset, and the offsets are joined back.
+one task, and adaptive execution cannot split a window. ``running_totals``
+therefore first measures the largest group. When every group is within
+``max_group_rows`` it uses the plain window, which is cheapest. Otherwise the
+rows are range-partitioned on (group, order), so a large group spans many
+slices; each slice computes its local running sum, the per-(slice, group)
+totals -- one row per group per slice -- give each slice's offset, and the
+offsets are joined back.
 """
 
 from __future__ import annotations
@@ -17,24 +19,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _SLICE = "_slice"
+# Largest group a single task may sort in a plain window.
+MAX_GROUP_ROWS = 2_000_000
 
 
-def running_totals(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    order_cols: Sequence[str],
-    sums: Mapping[str, Column],
-    slices: int | None = None,
-) -> DataFrame:
-    """Adds one column per entry of ``sums``: the running sum of that
-    expression over the rows of the same group up to and including this row,
-    in ascending ``order_cols`` order.
+def largest_group(df: DataFrame, group_cols: Sequence[str]) -> int:
+    """Row count of the largest group (of all rows when there are no group columns)."""
+    if not group_cols:
+        return df.count()
+    row = df.groupBy(*group_cols).count().agg(F.max("count")).first()
+    return int(row[0] or 0)
 
-    Rows tied on every order column are summed in an arbitrary order among
-    themselves. Group columns must not be NULL. ``slices`` sets the number of
-    range partitions (default: the session's shuffle partition count).
-    """
-    group_cols, order_cols = list(group_cols), list(order_cols)
+
+def _plain(df: DataFrame, group_cols: list[str], order_cols: list[str], sums: Mapping[str, Column]) -> DataFrame:
+    spec = Window.partitionBy(*group_cols) if group_cols else Window
+    frame = spec.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.withColumns({name: F.sum(expr).over(frame) for name, expr in sums.items()})
+
+
+def _sliced(df: DataFrame, group_cols: list[str], order_cols: list[str], sums: Mapping[str, Column], slices: int | None) -> DataFrame:
     keys = [F.col(c) for c in group_cols + order_cols]
     ranged = df.repartitionByRange(slices, *keys) if slices else df.repartitionByRange(*keys)
     values = {f"_v_{name}": expr for name, expr in sums.items()}
@@ -48,9 +51,9 @@ def running_totals(
             **{f"_slice_{name}": F.sum(f"_v_{name}").over(whole_slice) for name in sums},
         }
     )
-
     slice_totals = with_local.groupBy(_SLICE, *group_cols).agg(*[F.max(f"_slice_{name}").alias(f"_slice_{name}") for name in sums])
-    earlier = Window.partitionBy(*group_cols).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_spec = Window.partitionBy(*group_cols) if group_cols else Window
+    earlier = earlier_spec.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = slice_totals.select(
         _SLICE, *group_cols, *[F.coalesce(F.sum(f"_slice_{name}").over(earlier), F.lit(0)).alias(f"_offset_{name}") for name in sums]
     )
@@ -61,32 +64,71 @@ def running_totals(
     )
 
 
-def number_rows(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], name: str = "row_number") -> DataFrame:
+def running_totals(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence[str],
+    sums: Mapping[str, Column],
+    max_group_rows: int = MAX_GROUP_ROWS,
+    slices: int | None = None,
+) -> DataFrame:
+    """Adds one column per entry of ``sums``: the running sum of that
+    expression over the rows of the same group up to and including this row,
+    in ascending ``order_cols`` order.
+
+    Rows tied on every order column are summed in an arbitrary order among
+    themselves. Group columns must not be NULL. The size check runs one
+    aggregation job; ``slices`` sets the number of range partitions of the
+    skew-safe path (default: the session's shuffle partition count).
+    """
+    group_cols, order_cols = list(group_cols), list(order_cols)
+    if largest_group(df, group_cols) <= max_group_rows:
+        return _plain(df, group_cols, order_cols, sums)
+    return _sliced(df, group_cols, order_cols, sums, slices)
+
+
+def number_rows(
+    df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], name: str = "row_number", max_group_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
     """Numbers the rows of each group 1..n in ``order_cols`` order (ties in any order)."""
-    return running_totals(df, group_cols, order_cols, {name: F.lit(1).cast("long")})
+    return running_totals(df, group_cols, order_cols, {name: F.lit(1).cast("long")}, max_group_rows=max_group_rows)
 
 
-def exact_quantiles(df: DataFrame, column: str, probabilities: Sequence[float]) -> list[float | None]:
-    """Exact quantiles of a column's non-NULL values, interpolated linearly
-    between the two nearest ranks (the definition of SQL ``percentile``).
+def exact_quantiles(
+    df: DataFrame, columns: str | Sequence[str], probabilities: Sequence[float], max_group_rows: int = MAX_GROUP_ROWS
+) -> dict[str, list[float | None]] | list[float | None]:
+    """Exact quantiles of the non-NULL values of one or more columns,
+    interpolated linearly between the two nearest ranks (SQL ``percentile``).
 
-    Values are ranked with a range-partitioned sort, and only the rows at the
-    needed ranks -- two per probability -- reach the driver.
+    All columns are ranked in one pass (values are unpivoted to one column
+    with the column name as group); only the rows at the needed ranks -- two
+    per probability and column -- reach the driver. Returns a list for one
+    column name, else a dict of lists.
     """
-    values = df.select(F.col(column).alias("v")).filter(F.col("v").isNotNull())
-    n = values.count()
-    if n == 0:
-        return [None for _ in probabilities]
-    positions = {}
-    for p in probabilities:
-        h = p * (n - 1)
-        positions[p] = (math.floor(h), math.ceil(h), h - math.floor(h))
-    wanted = sorted({r for lo, hi, _ in positions.values() for r in (lo, hi)})
-    ranked = number_rows(values, [], ["v"], "rank")
-    picked = {row["rank"] - 1: row["v"] for row in ranked.filter(F.col("rank").isin([r + 1 for r in wanted])).collect()}
-    result = []
-    for p in probabilities:
-        lo, hi, frac = positions[p]
-        a, b = picked[lo], picked[hi]
-        result.append(float(a) if frac == 0 or a == b else float(a) + frac * (float(b) - float(a)))
-    return result
+    single = isinstance(columns, str)
+    names = [columns] if single else list(columns)
+    long = df.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("v")) for c in names])).alias("x")
+    ).select("x.*").filter(F.col("v").isNotNull())
+    sizes = {r["measure"]: r["count"] for r in long.groupBy("measure").count().collect()}
+    plans = {}
+    for c in names:
+        n = sizes.get(c, 0)
+        plans[c] = [(math.floor(p * (n - 1)), math.ceil(p * (n - 1)), p * (n - 1) - math.floor(p * (n - 1))) for p in probabilities] if n else []
+    wanted = F.lit(False)
+    for c, plan in plans.items():
+        ranks = sorted({r + 1 for lo, hi, _ in plan for r in (lo, hi)})
+        if ranks:
+            wanted = wanted | ((F.col("measure") == c) & F.col("rank").isin(ranks))
+    big = max(sizes.values(), default=0) > max_group_rows
+    rank = {"rank": F.lit(1).cast("long")}
+    ranked = _sliced(long, ["measure"], ["v"], rank, None) if big else _plain(long, ["measure"], ["v"], rank)
+    picked = {(r["measure"], r["rank"] - 1): r["v"] for r in ranked.filter(wanted).collect()}
+    result = {}
+    for c, plan in plans.items():
+        values = []
+        for lo, hi, frac in plan:
+            a, b = picked[(c, lo)], picked[(c, hi)]
+            values.append(float(a) if frac == 0 or a == b else float(a) + frac * (float(b) - float(a)))
+        result[c] = values if plan else [None for _ in probabilities]
+    return result[columns] if single else result

@@ -73,16 +73,37 @@ def daily_engagement(
     ``cart_type="cart", checkout_type="purchase"`` for the funnel score.
     A session-day is new on the first day its session id appears.
     """
-    w_view, w_cart, w_checkout, w_minutes = weights
     days = _session_day_aggregates(silver, cart_type, checkout_type)
     first_date = F.min("date").over(Window.partitionBy("user_session"))
+    return _daily_rollup(days.withColumn("is_new", F.col("date") == first_date), weights)
+
+
+def daily_engagement_with_first_dates(
+    silver: DataFrame,
+    first_dates: DataFrame,
+    cart_type: str = "add_to_cart",
+    checkout_type: str = "checkout",
+    weights: tuple[float, float, float, float] = DEFAULT_WEIGHTS,
+) -> DataFrame:
+    """``daily_engagement`` over some days of silver, with each session's first
+    day taken from ``first_dates`` (user_session, first_date) computed over a
+    longer history, as an incremental refresh of a few days needs."""
+    days = _session_day_aggregates(silver, cart_type, checkout_type)
+    marked = days.join(first_dates, "user_session", "left").withColumn(
+        "is_new", F.coalesce(F.col("date") == F.col("first_date"), F.lit(True))
+    )
+    return _daily_rollup(marked, weights)
+
+
+def _daily_rollup(days: DataFrame, weights: tuple[float, float, float, float]) -> DataFrame:
+    w_view, w_cart, w_checkout, w_minutes = weights
     per_session = days.select(
         "date",
         seconds_between("start_time", "end_time").alias("seconds"),
         F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
         "views",
         (F.lit(w_view) * F.col("views") + F.lit(w_cart) * F.col("score_carts") + F.lit(w_checkout) * F.col("score_checkouts")).alias("event_points"),
-        (F.col("date") == first_date).alias("is_new"),
+        "is_new",
     )
     totals = per_session.groupBy("date").agg(
         F.count(F.lit(1)).alias("total_sessions"),

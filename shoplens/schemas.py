@@ -27,6 +27,17 @@ BRONZE_DDL = (
 )
 BRONZE_COLUMNS = tuple(part.split()[0] for part in BRONZE_DDL.split(", "))
 
+# Typed rows of the delivered monthly files: bronze's columns plus the delivering file.
+SHOP_EVENTS_DDL = BRONZE_DDL + ", source_file string"
+SHOP_EVENT_COLUMNS = (*BRONZE_COLUMNS, "source_file")
+
+# The nested export, one row per event; event_date names the day's shard.
+EXPORT_DDL = (
+    "event_date string, event_timestamp bigint, event_name string, stream_id string, user_pseudo_id string, "
+    "event_params array<struct<key: string, int_value: bigint, string_value: string>>, "
+    "items array<struct<item_id: string, item_category: string, item_brand: string, price: double, quantity: bigint>>"
+)
+
 SILVER_DDL = (
     "event_time timestamp, event_type string, product_id string, category_id string, brand string, "
     "price double, user_id string, user_session string, category_L1 string, category_L2 string, category_L3 string"

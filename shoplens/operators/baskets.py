@@ -10,6 +10,15 @@ item set is collected (bounded by the checkout's size) and exploded twice.
 Each item's own daily transaction count is joined to the items before the
 explode, once per item, instead of joining the much larger pair table twice;
 adaptive execution splits that join if one product is very popular.
+
+A transaction is not always a checkout: where the session key is coarse (the
+export's session is a whole data stream) one "basket" can hold a large share
+of all items, and its pairs -- quadratic in its size -- must not be built in
+one task. The largest item set is therefore measured first; sets above
+``max_set_size`` get their pairs from a salted grid join instead, where item
+x goes to row hash(x) mod k of a k x k grid and is copied across the other
+axis, so each pair is produced exactly once and each grid cell holds about
+``max_set_size`` items a side.
 """
 
 from __future__ import annotations
@@ -23,6 +32,8 @@ from shoplens.functions.columns import money_sum, period_start, utc_day
 from shoplens.operators.cohorts import purchases
 
 TRANSACTION_KEYS = ("user_session", "event_time")
+# Largest item set whose pairs one task builds from a collected array.
+MAX_SET_SIZE = 2000
 # Item types and the silver column each one reads.
 ITEM_TYPES = {"product_id": "product_id", "category": "category_L1", "brand": "brand"}
 
@@ -68,7 +79,10 @@ def _item_counts(items: DataFrame) -> DataFrame:
 
 
 def basket_pair_counts(
-    silver: DataFrame, item_types: Sequence[str] = tuple(ITEM_TYPES), pairs: str = "ordered"
+    silver: DataFrame,
+    item_types: Sequence[str] = tuple(ITEM_TYPES),
+    pairs: str = "ordered",
+    max_set_size: int = MAX_SET_SIZE,
 ) -> DataFrame:
     """Per day and item type, every pair (A, B) bought together at least once.
 
@@ -79,12 +93,19 @@ def basket_pair_counts(
     if pairs not in ("ordered", "unordered"):
         raise ValueError("pairs must be 'ordered' or 'unordered'")
     items = basket_items(silver, item_types)
-    counted = items.join(_item_counts(items), ["analysis_date", "item_type", "item_value"])
-    sets = counted.groupBy(*TRANSACTION_KEYS, "analysis_date", "item_type").agg(
-        F.collect_list(F.struct(F.col("item_value").alias("v"), F.col("transactions").alias("n"))).alias("items")
+    counted = items.join(_item_counts(items), ["analysis_date", "item_type", "item_value"]).select(
+        *TRANSACTION_KEYS, "analysis_date", "item_type", F.col("item_value").alias("v"), F.col("transactions").alias("n")
     )
-    a = sets.select("analysis_date", "item_type", F.explode("items").alias("a"), "items")
-    ab = a.select("analysis_date", "item_type", "a", F.explode("items").alias("b"))
+    set_keys = [*TRANSACTION_KEYS, "analysis_date", "item_type"]
+    sizes = items.groupBy(*set_keys).agg(F.count(F.lit(1)).alias("size"))
+    largest = sizes.agg(F.max("size")).first()[0] or 0
+    if largest <= max_set_size:
+        ab = _pairs_from_sets(counted, set_keys)
+    else:
+        sized = counted.join(sizes, set_keys)
+        small = sized.filter(F.col("size") <= max_set_size).drop("size")
+        large = sized.filter(F.col("size") > max_set_size)
+        ab = _pairs_from_sets(small, set_keys).unionByName(_pairs_from_grid(large, set_keys, max_set_size))
     if pairs == "unordered":
         ab = ab.filter(F.col("a.v") < F.col("b.v"))
     return ab.groupBy(
@@ -96,6 +117,30 @@ def basket_pair_counts(
     )
 
 
+def _pairs_from_sets(counted: DataFrame, set_keys: list[str]) -> DataFrame:
+    """Ordered pairs of each item set, by collecting the set and exploding it twice."""
+    sets = counted.groupBy(*set_keys).agg(F.collect_list(F.struct("v", "n")).alias("items"))
+    a = sets.select("analysis_date", "item_type", F.explode("items").alias("a"), "items")
+    return a.select("analysis_date", "item_type", "a", F.explode("items").alias("b"))
+
+
+def _pairs_from_grid(sized: DataFrame, set_keys: list[str], max_set_size: int) -> DataFrame:
+    """Ordered pairs of large item sets, spread over a k x k grid of tasks per set."""
+    k = F.ceil(F.col("size") / F.lit(max_set_size)).cast("int")
+
+    def cell(axis: str):
+        # The item's own grid line on this axis.
+        return F.pmod(F.xxhash64("v"), k).cast("int").alias(axis)
+
+    def copies(axis: str):
+        # One copy of the item per grid line of this axis.
+        return F.explode(F.sequence(F.lit(0), k - 1)).alias(axis)
+
+    left = sized.select(*set_keys, F.struct("v", "n").alias("a"), cell("row"), copies("col"))
+    right = sized.select(*set_keys, F.struct("v", "n").alias("b"), copies("row"), cell("col"))
+    return left.join(right, [*set_keys, "row", "col"]).select("analysis_date", "item_type", "a", "b")
+
+
 def transactions(silver: DataFrame) -> DataFrame:
     """One row per transaction: its day, purchase rows, distinct products and value."""
     return (

@@ -3,10 +3,12 @@
 import math
 
 import pytest
+from conftest import events_frame
 from pyspark.sql import functions as F
 
 from shoplens.jobs.inputs import silver as read_silver
 from shoplens.operators import baskets, cohorts, engagement, performance, purchases
+from shoplens.operators.clean import clean_events, to_bronze
 from shoplens.operators.ordering import exact_quantiles, number_rows, running_totals
 
 
@@ -93,3 +95,21 @@ def test_skew_safe_running_totals_match_plain_window(spark):
 def test_exact_quantiles_interpolate(spark):
     df = spark.createDataFrame([(float(v),) for v in (1, 2, 3, 4, 10)] + [(None,)], "x double")
     assert exact_quantiles(df, "x", [0.0, 0.5, 0.9, 1.0]) == [1.0, 3.0, pytest.approx(7.6), 10.0]
+
+
+def test_large_baskets_take_the_grid_path_with_equal_results(silver):
+    # With a bound of 2 items, every larger basket's pairs come from the salted grid.
+    for pairs in ("ordered", "unordered"):
+        grid = baskets.basket_pair_counts(silver, pairs=pairs, max_set_size=2)
+        plain = baskets.basket_pair_counts(silver, pairs=pairs)
+        assert grid.exceptAll(plain).count() == 0 and plain.exceptAll(grid).count() == 0
+
+
+def test_one_huge_basket(spark):
+    # A made-up stream-wide "basket": 300 products bought in the same second and session.
+    rows = [("2024-01-01 10:00:00", "purchase", f"p{i:03d}", None, "a.b", "acme", 1.0, "1", "s") for i in range(300)]
+    silver = clean_events(to_bronze(events_frame(spark, rows)))
+    grid = baskets.basket_pair_counts(silver, item_types=("product_id",), max_set_size=50)
+    assert grid.count() == 300 * 300
+    assert grid.filter((F.col("count_a_and_b") != 1) | (F.col("count_a") != 1) | (F.col("count_b") != 1)).count() == 0
+

@@ -7,6 +7,8 @@ the jobs run with the session time zone set to UTC.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -126,11 +128,20 @@ def export_user_id(pseudo_id: ColumnOrName) -> Column:
     return F.when(head.rlike(_WHOLE_NUMBER), head.try_cast("int").cast("string"))
 
 
-def export_event_type(name: ColumnOrName) -> Column:
-    """Shop event type of an export event name; exact match, anything else is 'other'."""
+def export_event_type(
+    name: ColumnOrName,
+    mapping: Mapping[str, Sequence[str]] | None = None,
+    default: str = OTHER_EVENT_TYPE,
+) -> Column:
+    """Shop event type of an export event name.
+
+    ``mapping`` gives each shop type the export names that become it (exact
+    match; the default is the shop's standard mapping); every other name,
+    NULL included, becomes ``default``.
+    """
     n = _col(name)
     expr = None
-    for label, names in EXPORT_EVENT_TYPES.items():
+    for label, names in (mapping or EXPORT_EVENT_TYPES).items():
         cond = n.isin(*names)
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr.otherwise(F.lit(OTHER_EVENT_TYPE))
+    return F.lit(default) if expr is None else expr.otherwise(F.lit(default))

@@ -10,13 +10,13 @@ id from the device id.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import export_event_type, export_user_id
-from shoplens.schemas import BRONZE_COLUMNS
+from shoplens.schemas import BRONZE_COLUMNS, OTHER_EVENT_TYPE
 
 # The export fields the flattening reads; reading only these lets the scan
 # prune the unused nested columns.
@@ -93,7 +93,7 @@ def flatten_items(export: DataFrame) -> DataFrame:
     whose items are NULL or empty. Repeated events and items stay.
     """
     exploded = export.select(
-        *[c for c in export.columns if c not in ("items", "event_params")],
+        *[c for c in export.columns if c != "items"],
         F.posexplode_outer("items").alias("pos", "item"),
     )
     return exploded.select(
@@ -103,9 +103,14 @@ def flatten_items(export: DataFrame) -> DataFrame:
     )
 
 
-def normalize_event_types(export: DataFrame, name_col: str = "event_name") -> DataFrame:
+def normalize_event_types(
+    export: DataFrame,
+    name_col: str = "event_name",
+    mapping: Mapping[str, Sequence[str]] | None = None,
+    default: str = OTHER_EVENT_TYPE,
+) -> DataFrame:
     """Adds ``event_type``: the shop event type of each export event name."""
-    return export.withColumn("event_type", export_event_type(F.col(name_col)))
+    return export.withColumn("event_type", export_event_type(F.col(name_col), mapping, default))
 
 
 def event_type_counts(export: DataFrame) -> DataFrame:
@@ -125,26 +130,45 @@ def user_id_map(export: DataFrame) -> DataFrame:
     )
 
 
-def export_to_bronze(export: DataFrame) -> DataFrame:
+def export_to_bronze(
+    export: DataFrame,
+    user_id: Column | None = None,
+    session: Column | None = None,
+    mapping: Mapping[str, Sequence[str]] | None = None,
+) -> DataFrame:
     """Flattens export events into bronze rows.
 
     event_time is the microsecond timestamp with the fraction of a second
-    dropped; the session is the data stream id; category_id is not exported.
+    dropped; category_id is not exported. By default the user id is the
+    device id's leading number when it fits a 32-bit integer and the session
+    is the data stream id; ``user_id`` and ``session`` replace them with any
+    column expressions over the export's event columns (for example the
+    ``ga_session_id`` event parameter), and ``mapping`` replaces the event
+    name mapping.
     """
-    flat = flatten_items(export.select(*[c for c in EXPORT_READ_COLUMNS if c in export.columns]))
+    keep = [c for c in EXPORT_READ_COLUMNS if c in export.columns]
+    if user_id is not None or session is not None:
+        keep = list(export.columns)
+    flat = flatten_items(export.select(*keep))
     return flat.select(
         F.date_trunc("second", F.timestamp_micros("event_timestamp")).alias("event_time"),
-        export_event_type(F.col("event_name")).alias("event_type"),
+        export_event_type(F.col("event_name"), mapping).alias("event_type"),
         F.col("item_id").alias("product_id"),
         F.lit(None).cast("string").alias("category_id"),
         F.col("item_category").alias("category_code"),
         F.col("item_brand").alias("brand"),
         F.col("price").cast("double").alias("price"),
-        export_user_id("user_pseudo_id").alias("user_id"),
-        F.col("stream_id").alias("user_session"),
+        (export_user_id("user_pseudo_id") if user_id is None else user_id).alias("user_id"),
+        (F.col("stream_id") if session is None else session).alias("user_session"),
     ).select(*BRONZE_COLUMNS)
 
 
+def session_parameter(key: str = "ga_session_id") -> Column:
+    """The integer event parameter ``key`` as text, e.g. a per-visit session id."""
+    found = F.filter(F.col("event_params"), lambda p: p["key"] == F.lit(key))
+    return F.element_at(found, 1)["int_value"].cast("string")
+
+
 def ingest_export(export: DataFrame, first: str | dt.date = "20231101", last: str | dt.date = "20240131") -> tuple[DataFrame, DataFrame]:
     """Bronze rows from the export shards in a range, plus the shard report.
 

@@ -137,3 +137,18 @@ def test_parse_event_lines_matches_file_reader(spark):
     assert parsed == ["p1", "p2", "p3", "p5"]
     checked = {r["line_number"]: r["reason"] for r in csv_files.validate_event_lines(lines).collect()}
     assert checked == {2: None, 3: "bad_price", 4: "bad_time", 5: "bad_event_type", 6: "field_count"}
+
+
+def test_export_options_replace_mapping_user_and_session(spark):
+    params = [("ga_session_id", 777, None), ("ga_session_number", 2, None)]
+    item = [("p1", "a", "acme", 1.0, 1)]
+    df = spark.createDataFrame([("20231114", 1700000000000000, "refund", "web", "12.7", params, item)], EXPORT_DDL)
+    default = export_to_bronze(df).first()
+    assert (default["event_type"], default["user_id"], default["user_session"]) == ("other", "12", "web")
+    custom = export_to_bronze(
+        df,
+        user_id=F.col("user_pseudo_id"),
+        session=export.session_parameter("ga_session_id"),
+        mapping={"purchase": ("purchase", "refund")},
+    ).first()
+    assert (custom["event_type"], custom["user_id"], custom["user_session"]) == ("purchase", "12.7", "777")

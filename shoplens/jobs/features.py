@@ -75,7 +75,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 
 
 def _buyers_sql(as_of: str, name: str) -> str:

@@ -93,8 +93,23 @@ def purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchases.purchase_history(silver(spark, data_dir))
 
 
+def export_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort retention over events flattened from the nested export."""
+    return cohorts.cohort_retention(export_silver(spark, data_dir))
+
+
+def export_purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbered purchase history over events flattened from the nested export."""
+    return purchases.purchase_history(export_silver(spark, data_dir))
+
+
+def product_funnel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and product: funnel step counts and view-to-cart, cart-to-purchase and view-to-purchase rates."""
+    return performance.funnel_conversion(silver(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB), one statement per query.
+# Equivalent SQL (DuckDB), one statement per query.
 
 _PERFORMANCE_SELECT = """
 SELECT CAST(event_time AS DATE) AS date, brand, category_L1 AS category, product_id,
@@ -237,10 +252,10 @@ SELECT cohort_month, cohort_category, cohort_brand, CAST(COUNT(*) AS BIGINT) AS
 FROM first_purchases GROUP BY ALL"""
 
 
-def _cohort_sql(count_once: bool, keep_unknown: bool) -> str:
+def _cohort_sql(count_once: bool, keep_unknown: bool, silver_sql: str = SILVER_SQL) -> str:
     weight = "1" if count_once else "f.first_rows"
     keep = "" if keep_unknown else "WHERE cohort_category IS NOT NULL AND cohort_brand IS NOT NULL"
-    return "WITH" + SILVER_SQL + _INSTANTS_SQL + f""",
+    return "WITH" + silver_sql + _INSTANTS_SQL + f""",
 activity AS (
   SELECT user_id, CAST(date_trunc('month', event_time) AS DATE) AS activity_month,
          COUNT(*) AS purchases, SUM(price) AS revenue
@@ -277,8 +292,27 @@ SELECT cohort_month, cohort_category, cohort_brand, month_number,
        total_revenue_from_cohort / cohort_size AS revenue_per_member
 FROM retention"""
 
-PURCHASE_HISTORY_SQL = "WITH" + SILVER_SQL + """
+_PURCHASE_HISTORY_SELECT = """
 SELECT CASE WHEN regexp_full_match(user_id, '[+-]?[0-9]+') THEN TRY_CAST(user_id AS BIGINT) END AS user_id,
        event_time AS purchase_event_time, CAST(event_time AS DATE) AS purchase_date, price AS purchase_revenue,
        CAST(ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY event_time, product_id, price) AS BIGINT) AS purchase_number
 FROM silver WHERE event_type = 'purchase'"""
+
+
+PURCHASE_HISTORY_SQL = "WITH" + SILVER_SQL + _PURCHASE_HISTORY_SELECT
+EXPORT_PURCHASE_HISTORY_SQL = "WITH" + EXPORT_SILVER_SQL + _PURCHASE_HISTORY_SELECT
+EXPORT_COHORT_RETENTION_SQL = _cohort_sql(count_once=False, keep_unknown=False, silver_sql=EXPORT_SILVER_SQL)
+
+PRODUCT_FUNNEL_CONVERSION_SQL = "WITH" + SILVER_SQL + """,
+counts AS (
+  SELECT CAST(event_time AS DATE) AS date, product_id,
+         CAST(COUNT(*) FILTER (WHERE event_type = 'view') AS BIGINT) AS views,
+         CAST(COUNT(*) FILTER (WHERE event_type = 'cart') AS BIGINT) AS carts,
+         CAST(COUNT(*) FILTER (WHERE event_type = 'purchase') AS BIGINT) AS purchases
+  FROM silver GROUP BY ALL
+)
+SELECT date, product_id, views, carts, purchases,
+       CASE WHEN views > 0 THEN carts / views END AS view_to_cart,
+       CASE WHEN carts > 0 THEN purchases / carts END AS cart_to_purchase,
+       CASE WHEN views > 0 THEN purchases / views END AS view_to_purchase
+FROM counts"""

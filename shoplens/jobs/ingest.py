@@ -137,6 +137,12 @@ def duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_events(shop_events(spark, data_dir))
 
 
+def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file: bronze rows that silver drops, by the first required column they miss."""
+    rejects = clean.silver_rejects(clean.keep_event_types(shop_events(spark, data_dir)))
+    return rejects.groupBy("source_file", "missing_column").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-file data-quality counts, written as a table and read back."""
     root = new_workspace(spark, "quality-report")
@@ -146,7 +152,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 
 EVENT_TYPE_FILTER_SQL = """
 SELECT * FROM shop_events WHERE event_type IN ('view', 'cart', 'remove_from_cart', 'purchase')"""
@@ -329,3 +335,18 @@ checked AS (
   FROM trimmed
 )
 SELECT source_file, line_number, reason IS NULL AS valid, reason FROM checked"""
+
+
+SILVER_REJECTS_SQL = """
+WITH bronze AS (
+  SELECT * FROM shop_events WHERE event_type IN ('view', 'cart', 'remove_from_cart', 'purchase')
+),
+flagged AS (
+  SELECT source_file,
+         CASE WHEN event_time IS NULL THEN 'event_time' WHEN event_type IS NULL THEN 'event_type'
+              WHEN product_id IS NULL THEN 'product_id' WHEN price IS NULL THEN 'price'
+              WHEN user_id IS NULL THEN 'user_id' WHEN user_session IS NULL THEN 'user_session' END AS missing_column
+  FROM bronze
+)
+SELECT source_file, missing_column, CAST(COUNT(*) AS BIGINT) AS rows
+FROM flagged WHERE missing_column IS NOT NULL GROUP BY ALL"""

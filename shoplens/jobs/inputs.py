@@ -47,7 +47,7 @@ def export_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_events(export_bronze(spark, data_dir))
 
 
-# Reference SQL pieces: bronze and silver over the shop_events view.
+# Equivalent SQL pieces: bronze and silver over the shop_events view.
 BRONZE_SQL = """
 bronze AS (
   SELECT event_time, event_type, product_id, category_id, category_code, brand, price, user_id, user_session

@@ -39,7 +39,7 @@ def metric_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 
 _DEDUP = """
 dedup AS (

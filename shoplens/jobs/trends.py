@@ -28,7 +28,7 @@ def transaction_summary(spark: SparkSession, data_dir: str, grain: str = DEFAULT
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB), weekly grain.
+# Equivalent SQL (DuckDB), weekly grain.
 
 SALES_TREND_SQL = "WITH" + SILVER_SQL + """,
 perf AS (

@@ -80,3 +80,12 @@ def category_levels(events: DataFrame, depth: int = 3) -> DataFrame:
         *[category_level("category_code", i).alias(f"category_L{i}") for i in range(1, depth + 1)],
         category_depth("category_code").alias("depth"),
     )
+
+
+def silver_rejects(bronze: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
+    """Bronze rows silver drops, with ``missing_column``: the first required column that is NULL."""
+    reason = None
+    for name in required:
+        cond = F.col(name).isNull()
+        reason = F.when(cond, F.lit(name)) if reason is None else reason.when(cond, F.lit(name))
+    return bronze.withColumn("missing_column", reason).filter(F.col("missing_column").isNotNull())

@@ -76,3 +76,27 @@ def top_products_daily(silver: DataFrame, k: int = 10) -> DataFrame:
     return daily.withColumn("rank", rank.cast("int")).filter(F.col("rank") <= k).select(
         "date", "rank", "product_id", "revenue", "purchases"
     )
+
+
+def funnel_conversion(silver: DataFrame) -> DataFrame:
+    """Per day and product: view, cart and purchase rows and the step-to-step conversion rates.
+
+    view_to_cart = carts / views, cart_to_purchase = purchases / carts and
+    view_to_purchase = purchases / views; NULL where the denominator is 0.
+    """
+    et = F.col("event_type")
+    counts = silver.groupBy(utc_day("event_time").alias("date"), "product_id").agg(
+        F.count_if(et == "view").alias("views"),
+        F.count_if(et == "cart").alias("carts"),
+        F.count_if(et == "purchase").alias("purchases"),
+    )
+    return counts.select(
+        "date",
+        "product_id",
+        "views",
+        "carts",
+        "purchases",
+        F.try_divide("carts", "views").alias("view_to_cart"),
+        F.try_divide("purchases", "carts").alias("cart_to_purchase"),
+        F.try_divide("purchases", "views").alias("view_to_purchase"),
+    )

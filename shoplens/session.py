@@ -7,13 +7,18 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job assumes: UTC calendar days, adaptive execution with skew
-# handling, and no web UI.
+# Settings every job assumes: UTC calendar days, adaptive execution that
+# coalesces small shuffle partitions, splits skewed join and rebalance
+# partitions, and aims at 128 MB per task; and no web UI. On a large cluster
+# also set spark.sql.shuffle.partitions high (shuffle bytes / 128 MB) and let
+# adaptive execution coalesce it down.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.ui.enabled": "false",
 }
 
@@ -44,8 +49,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     local session without the setting gets a fresh folder of its own, which is
     then registered as the session's checkpoint folder.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
+        if not sc.getCheckpointDir():
+            # Named in the session's settings only: DataFrame.checkpoint() needs it on the context too.
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write tables")

@@ -23,6 +23,11 @@ def rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.rfm_features(silver(spark, data_dir))
 
 
+def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers, spend and mean recency per RFM score cell."""
+    return features.rfm_segments(features.rfm_features(silver(spark, data_dir)))
+
+
 def purchase_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-buyer mean order value, repeat flag and mean days between orders."""
     return features.purchase_features(silver(spark, data_dir))
@@ -110,6 +115,12 @@ SELECT user_id, recency_days, CAST(orders AS BIGINT) AS frequency, monetary,
        {_score_sql("monetary", "m", True)} AS m_score
 FROM buyers, cuts"""
 
+RFM_SEGMENTS_SQL = f"""
+WITH rfm AS ({RFM_FEATURES_SQL})
+SELECT r_score, f_score, m_score, CAST(COUNT(*) AS BIGINT) AS buyers, ROUND(SUM(monetary), 2) AS monetary,
+       AVG(recency_days) AS avg_recency_days
+FROM rfm GROUP BY ALL"""
+
 PURCHASE_FEATURES_SQL = "WITH" + SILVER_SQL + _buyers_sql("2024-05-01 00:00:00", "buyers") + """
 SELECT user_id, CAST(orders AS BIGINT) AS orders, monetary / orders AS avg_order_value, orders > 1 AS is_repeat,
        CASE WHEN orders > 1 THEN ((epoch(last_order) - epoch(first_order)) / 86400.0) / (orders - 1) END AS avg_days_between

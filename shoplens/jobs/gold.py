@@ -103,6 +103,11 @@ def export_purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchases.purchase_history(export_silver(spark, data_dir))
 
 
+def session_window_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily engagement of sessions inferred from 30-minute inactivity gaps per user."""
+    return engagement.daily_inferred_engagement(silver(spark, data_dir), gap_minutes=30)
+
+
 def product_funnel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and product: funnel step counts and view-to-cart, cart-to-purchase and view-to-purchase rates."""
     return performance.funnel_conversion(silver(spark, data_dir))
@@ -316,3 +321,27 @@ SELECT date, product_id, views, carts, purchases,
        CASE WHEN carts > 0 THEN purchases / carts END AS cart_to_purchase,
        CASE WHEN views > 0 THEN purchases / views END AS view_to_purchase
 FROM counts"""
+
+SESSION_WINDOW_ENGAGEMENT_SQL = "WITH" + SILVER_SQL + """,
+gaps AS (
+  SELECT user_id, event_time, event_type,
+         CASE WHEN lag(event_time) OVER w IS NULL OR epoch(event_time) - epoch(lag(event_time) OVER w) > 1800
+              THEN 1 ELSE 0 END AS starts
+  FROM silver WINDOW w AS (PARTITION BY user_id ORDER BY event_time)
+),
+numbered AS (
+  SELECT *, SUM(starts) OVER (PARTITION BY user_id ORDER BY event_time, starts DESC ROWS UNBOUNDED PRECEDING) AS sid FROM gaps
+),
+sessions AS (
+  SELECT user_id, sid, MIN(event_time) AS start, MAX(event_time) AS "end", COUNT(*) AS events,
+         COUNT(*) FILTER (WHERE event_type = 'purchase') AS purchases
+  FROM numbered GROUP BY user_id, sid
+),
+daily AS (
+  SELECT CAST(start AS DATE) AS date, COUNT(*) AS n, SUM(epoch("end") - epoch(start)) AS seconds, SUM(events) AS events,
+         COUNT(*) FILTER (WHERE purchases > 0) AS buying
+  FROM sessions GROUP BY 1
+)
+SELECT date, CAST(n AS BIGINT) AS sessions, seconds / 60.0 / n AS avg_session_minutes, events / n AS avg_events_per_session,
+       CAST(buying AS BIGINT) AS buying_sessions, buying / n AS buying_share
+FROM daily"""

@@ -133,3 +133,58 @@ def _daily_rollup(days: DataFrame, weights: tuple[float, float, float, float]) -
         F.col("total_rps").cast("double").alias("total_rps"),
         total_sd.alias("total_sd"),
     )
+
+
+def inferred_sessions(silver: DataFrame, gap_minutes: int = 30, slices: int | None = None) -> DataFrame:
+    """Sessions inferred per user from inactivity: a gap over ``gap_minutes`` starts a new one.
+
+    One row per session: user_id, start, end, events, purchases. Works in two
+    steps so one very active user (a crawler) is not sorted in one task:
+    rows are range-partitioned on (user, time), so a heavy user spans many
+    slices, and each slice cuts its own local sessions; the local sessions,
+    far fewer than rows, are then merged across slice borders with Spark's
+    ``session_window``, using each local session's own span plus the gap.
+    """
+    gap = gap_minutes * 60
+    rows = silver.select("user_id", "event_time", (F.col("event_type") == "purchase").alias("is_purchase"))
+    keys = [F.col("user_id"), F.col("event_time")]
+    ranged = rows.repartitionByRange(slices, *keys) if slices else rows.repartitionByRange(*keys)
+    tagged = ranged.withColumn("_slice", F.spark_partition_id())
+    in_slice = Window.partitionBy("_slice", "user_id").orderBy("event_time")
+    previous = F.lag("event_time").over(in_slice)
+    starts = F.when(previous.isNull() | (seconds_between(previous, "event_time") > gap), 1).otherwise(0)
+    local_id = F.sum(starts).over(in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = tagged.withColumn("_local", local_id).groupBy("user_id", "_slice", "_local").agg(
+        F.min("event_time").alias("start"),
+        F.max("event_time").alias("end"),
+        F.count(F.lit(1)).alias("events"),
+        F.count_if("is_purchase").alias("purchases"),
+    )
+    reach = F.concat((seconds_between("start", "end") + F.lit(gap)).cast("string"), F.lit(" seconds"))
+    merged = local.groupBy("user_id", F.session_window("start", reach).alias("_window")).agg(
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+        F.sum("events").alias("events"),
+        F.sum("purchases").alias("purchases"),
+    )
+    return merged.select("user_id", "start", "end", "events", "purchases")
+
+
+def daily_inferred_engagement(silver: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Per day of session start: gap-inferred sessions, mean minutes and events, buying sessions and their share."""
+    sessions = inferred_sessions(silver, gap_minutes)
+    daily = sessions.groupBy(utc_day("start").alias("date")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum(seconds_between("start", "end")).alias("seconds"),
+        F.sum("events").alias("events"),
+        F.count_if(F.col("purchases") > 0).alias("buying_sessions"),
+    )
+    n = F.col("sessions")
+    return daily.select(
+        "date",
+        "sessions",
+        (F.col("seconds") / 60.0 / n).alias("avg_session_minutes"),
+        (F.col("events") / n).alias("avg_events_per_session"),
+        "buying_sessions",
+        (F.col("buying_sessions") / n).alias("buying_share"),
+    )

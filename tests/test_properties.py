@@ -1,5 +1,6 @@
 """Invariants that hold on any input: cross-table agreement, bounds and order independence."""
 
+import datetime as dt
 import math
 
 import pytest
@@ -113,3 +114,17 @@ def test_one_huge_basket(spark):
     assert grid.count() == 300 * 300
     assert grid.filter((F.col("count_a_and_b") != 1) | (F.col("count_a") != 1) | (F.col("count_b") != 1)).count() == 0
 
+
+
+def test_inferred_sessions_do_not_depend_on_slicing(spark, silver):
+    # A made-up crawler: one view every 10 minutes for two days (one long session), then a 31-minute gap.
+    start = dt.datetime(2024, 1, 1)
+    rows = [((start + dt.timedelta(minutes=10 * i)).strftime("%Y-%m-%d %H:%M:%S"), "view", "p", None, None, None, 1.0, "bot", "b")
+            for i in range(288)]
+    rows.append(((start + dt.timedelta(minutes=10 * 287 + 31)).strftime("%Y-%m-%d %H:%M:%S"), "purchase", "p", None, None, None, 1.0, "bot", "b"))
+    crawler = clean_events(to_bronze(events_frame(spark, rows)))
+    sessions = engagement.inferred_sessions(crawler, slices=7).collect()
+    assert sorted((r["events"], r["purchases"]) for r in sessions) == [(1, 1), (288, 0)]
+    one = engagement.inferred_sessions(silver, slices=1)
+    many = engagement.inferred_sessions(silver, slices=13)
+    assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.jobs.inputs import EXPORT_SILVER_SQL, SILVER_SQL, export_silver, silver
+from shoplens.jobs.inputs import EXPORT_SILVER_SQL, EXPORT_VISIT_SILVER_SQL, SILVER_SQL, export_silver, export_visit_silver, silver
 from shoplens.operators import cohorts, engagement, performance, purchases
 
 
@@ -58,6 +58,11 @@ def export_daily_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.daily_engagement(export_silver(spark, data_dir))
 
 
+def export_session_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily session engagement over the export, where a session is a visit (its ga_session_id)."""
+    return engagement.daily_engagement(export_visit_silver(spark, data_dir), cart_type="cart", checkout_type="purchase")
+
+
 def first_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's first purchase instant, rows at it, and the cohort it assigns."""
     return cohorts.first_purchases(silver(spark, data_dir))
@@ -224,6 +229,7 @@ FROM totals"""
 DAILY_ENGAGEMENT_SQL = _engagement_sql(SILVER_SQL, "add_to_cart", "checkout")
 DAILY_ENGAGEMENT_FUNNEL_SQL = _engagement_sql(SILVER_SQL, "cart", "purchase")
 EXPORT_DAILY_ENGAGEMENT_SQL = _engagement_sql(EXPORT_SILVER_SQL, "add_to_cart", "checkout")
+EXPORT_SESSION_ENGAGEMENT_SQL = _engagement_sql(EXPORT_VISIT_SILVER_SQL, "cart", "purchase")
 
 _INSTANTS_SQL = """,
 purchases AS (SELECT * FROM silver WHERE event_type = 'purchase'),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators.clean import clean_events, to_bronze
 from shoplens.session import use_utc
-from shoplens.sources.export import export_to_bronze, select_shards
+from shoplens.sources.export import export_to_bronze, select_shards, session_parameter
 from shoplens.sources.tables import read_table
 
 EXPORT_FIRST_DAY = "20231101"
@@ -47,6 +47,12 @@ def export_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_events(export_bronze(spark, data_dir))
 
 
+def export_visit_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export silver whose session is the per-visit ``ga_session_id`` event parameter."""
+    shards = select_shards(export_events(spark, data_dir), EXPORT_FIRST_DAY, EXPORT_LAST_DAY)
+    return clean_events(export_to_bronze(shards, session=session_parameter("ga_session_id")))
+
+
 # Equivalent SQL pieces: bronze and silver over the shop_events view.
 BRONZE_SQL = """
 bronze AS (
@@ -100,3 +106,11 @@ silver AS (
   WHERE event_time IS NOT NULL AND event_type IS NOT NULL AND product_id IS NOT NULL
     AND price IS NOT NULL AND user_id IS NOT NULL AND user_session IS NOT NULL
 )"""
+
+# Export silver with the per-visit session parameter as the session.
+EXPORT_VISIT_SILVER_SQL = EXPORT_SILVER_SQL.replace(
+    "SELECT e.event_timestamp, e.event_name, e.stream_id, e.user_pseudo_id, u.item",
+    "SELECT e.event_timestamp, e.event_name, "
+    "CAST(list_filter(e.event_params, lambda p: p.key = 'ga_session_id')[1].int_value AS VARCHAR) AS stream_id, "
+    "e.user_pseudo_id, u.item",
+)

@@ -51,3 +51,17 @@ def test_export_scan_prunes_the_shard_range_and_unread_fields(spark, sf0001):
     assert "GreaterThanOrEqual(event_date,20231101)" in pushed and "LessThanOrEqual(event_date,20240131)" in pushed
     schema = next(line for line in plan.splitlines() if line.startswith("ReadSchema"))
     assert "event_params" not in schema
+
+
+def scans_in(plan: str) -> int:
+    """Scan nodes in a formatted plan (each has one numbered detail entry)."""
+    return sum(1 for line in plan.splitlines() if line.startswith("(") and ") Scan parquet" in line)
+
+
+@pytest.mark.parametrize(
+    "name, scans",
+    [("product_performance", 1), ("daily_engagement", 1), ("cohort_retention", 1), ("purchase_history", 1), ("basket_pair_counts", 2)],
+)
+def test_gold_tables_scan_the_events_once(spark, sf0001, name, scans):
+    df = CORE[name](spark, sf0001)
+    assert scans_in(plan_of(df)) == scans

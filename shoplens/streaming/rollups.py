@@ -144,24 +144,30 @@ def dedup_stream(
 
 
 def daily_engagement_stream(
-    events: DataFrame, store: str, target: str, checkpoint: str, trigger: dict | None = None
+    events: DataFrame, store: str, target: str, checkpoint: str, trigger: dict | None = None, first_days: str | None = None
 ) -> StreamingQuery:
     """Keeps daily session engagement current (funnel score: carts and purchases).
 
     A session-day is new on the first day its session appears in all rows so
-    far. A late row that moves a session's first day earlier also changes the
-    new flags of the old first day, so that day is recomputed with the
-    batch's days.
+    far. Each batch appends (session, its first day in the batch) to a
+    compact log beside the store (``first_days``, default ``<store>_first_days``),
+    so a session's first day is the minimum over the log, read only for the
+    sessions being recomputed -- never a scan of all events. A late row that
+    moves a session's first day earlier also changes the new flags of the
+    old first day, so that day is recomputed with the batch's days.
     """
+    log = first_days or store.rstrip("/") + "_first_days"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         delivery = _batch_name(batch_id)
         silver = clean_events(to_bronze(batch))
-        moved = _moved_first_days(spark, silver, store, delivery)
+        batch_first = silver.groupBy("user_session").agg(F.min(utc_day("event_time")).alias("first_date"))
+        moved = _moved_first_days(spark, batch_first, log, delivery)
+        replace_partitions(batch_first.withColumn(DELIVERY_COLUMN, F.lit(delivery)), log, (DELIVERY_COLUMN,))
 
         def build(stored: DataFrame) -> DataFrame:
-            return conform(_engagement_for_days(spark, stored, store), DAILY_ENGAGEMENT_DDL)
+            return conform(_engagement_for_days(spark, stored, log), DAILY_ENGAGEMENT_DDL)
 
         days = recompute_days(silver, delivery, store, target, build, SILVER_STORE_DDL)
         extra = sorted(set(moved) - set(days))
@@ -178,26 +184,31 @@ def read_day_partitioned(spark: SparkSession, target: str, ddl: str) -> DataFram
     return spark.read.schema(struct_of(ddl)).parquet(target).select(*column_names(ddl))
 
 
-def _first_dates(spark: SparkSession, store: str, exclude: str | None = None) -> DataFrame:
-    stored = spark.read.schema(struct_of(SILVER_STORE_DDL)).parquet(store)
+FIRST_DAYS_DDL = f"user_session string, first_date date, {DELIVERY_COLUMN} string"
+
+
+def _first_dates(spark: SparkSession, log: str, sessions: DataFrame | None = None, exclude: str | None = None) -> DataFrame:
+    """Each session's first day over the log, for ``sessions`` only when given."""
+    entries = spark.read.schema(struct_of(FIRST_DAYS_DDL)).parquet(log)
     if exclude is not None:
-        stored = stored.filter(F.col(DELIVERY_COLUMN) != exclude)
-    return stored.groupBy("user_session").agg(F.min(DAY_COLUMN).alias("first_date"))
+        entries = entries.filter(F.col(DELIVERY_COLUMN) != exclude)
+    if sessions is not None:
+        entries = entries.join(sessions.select("user_session").distinct(), "user_session", "left_semi")
+    return entries.groupBy("user_session").agg(F.min("first_date").alias("first_date"))
 
 
-def _moved_first_days(spark: SparkSession, silver: DataFrame, store: str, delivery: str) -> list:
+def _moved_first_days(spark: SparkSession, batch_first: DataFrame, log: str, delivery: str) -> list:
     """Old first days of sessions whose first day this batch moves earlier."""
-    if not path_exists(spark, store):
+    if not path_exists(spark, log):
         return []
-    batch_first = silver.groupBy("user_session").agg(F.min(utc_day("event_time")).alias("batch_first"))
-    earlier = batch_first.join(_first_dates(spark, store, exclude=delivery), "user_session").filter(
-        F.col("batch_first") < F.col("first_date")
-    )
+    before = _first_dates(spark, log, sessions=batch_first, exclude=delivery).withColumnRenamed("first_date", "old_first")
+    earlier = batch_first.join(before, "user_session").filter(F.col("first_date") < F.col("old_first"))
     # At most one row per calendar day.
-    return [r["first_date"] for r in earlier.select("first_date").distinct().collect()]
+    return [r["old_first"] for r in earlier.select("old_first").distinct().collect()]
 
 
-def _engagement_for_days(spark: SparkSession, stored_days: DataFrame, store: str) -> DataFrame:
+def _engagement_for_days(spark: SparkSession, stored_days: DataFrame, log: str) -> DataFrame:
+    rows = stored_days.select(*column_names(SILVER_DDL))
     return engagement.daily_engagement_with_first_dates(
-        stored_days.select(*column_names(SILVER_DDL)), _first_dates(spark, store), cart_type="cart", checkout_type="purchase"
+        rows, _first_dates(spark, log, sessions=rows), cart_type="cart", checkout_type="purchase"
     )

@@ -4,6 +4,8 @@ no core query uses a cartesian product, Python evaluation or a single-task excha
 import pytest
 
 from shoplens.jobs import baskets, gold, ingest, trends
+from shoplens.jobs.inputs import silver
+from shoplens.operators import baskets as basket_ops
 
 CORE = {
     "product_performance": gold.product_performance,
@@ -65,3 +67,10 @@ def scans_in(plan: str) -> int:
 def test_gold_tables_scan_the_events_once(spark, sf0001, name, scans):
     df = CORE[name](spark, sf0001)
     assert scans_in(plan_of(df)) == scans
+
+
+def test_large_basket_grid_is_an_equi_join(spark, sf0001):
+    plan = plan_of(basket_ops.basket_pair_counts(silver(spark, sf0001), max_set_size=2))
+    assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan or "ShuffledHashJoin" in plan
+    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert bad not in plan

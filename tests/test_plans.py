@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from shoplens.operators import performance
 from shoplens.operators.clean import clean_events, to_bronze
 from shoplens.plans import incremental, layers, loads
-from shoplens.plans.tables import overwrite_table, read_typed
+from shoplens.plans.tables import append_table, overwrite_table, read_typed, reset_table
 from shoplens.schemas import BRONZE_DDL, SILVER_DDL
 
 # Made-up deliveries: the golden rows split over three files, with one
@@ -85,3 +85,16 @@ def test_incremental_merge_matches_full_rebuild_with_restart(spark, deliveries):
     assert _same(final, performance.product_performance(clean_events(to_bronze(deliveries))))
     late = final.filter((F.col("date") == "2024-01-31") & (F.col("product_id") == "p2")).first()
     assert late["views"] == 1
+
+
+def test_append_adds_and_overwrite_replaces(spark, deliveries):
+    location = scratch_dir() + "/bronze"
+    bronze = to_bronze(deliveries)
+    reset_table(spark, location, BRONZE_DDL)
+    append_table(bronze, location, BRONZE_DDL)
+    append_table(bronze, location, BRONZE_DDL)
+    assert read_typed(spark, location, BRONZE_DDL).count() == 2 * bronze.count()
+    overwrite_table(bronze, location, BRONZE_DDL)
+    assert _same(read_typed(spark, location, BRONZE_DDL), bronze)
+    with pytest.raises(ValueError):
+        append_table(bronze.drop("price"), location, BRONZE_DDL)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoplens.jobs.inputs import SILVER_SQL, silver
 from shoplens.operators import features, models, monitoring
 from shoplens.plans.tables import table_location
-from shoplens.session import new_workspace
+from shoplens.session import checkpoint_root, new_workspace
 
 MODEL_VERSION = "repurchase-spark-lr"
 DRIFT_BASELINE = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -74,8 +74,11 @@ def score_batch(spark: SparkSession, data_dir: str, as_of: dt.datetime = feature
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """PSI of recency, frequency and monetary value between two as-of dates."""
     events = silver(spark, data_dir)
-    base = features.buyer_orders(events, DRIFT_BASELINE).select("recency_days", F.col("orders").alias("frequency"), "monetary")
-    current = features.buyer_orders(events, DRIFT_CURRENT).select("recency_days", F.col("orders").alias("frequency"), "monetary")
+    checkpoint_root(spark)
+    # Each side is read by several jobs (quantiles, counts, bins): materialise
+    # its one row per buyer once in the shared checkpoint folder.
+    base = features.buyer_orders(events, DRIFT_BASELINE).select("recency_days", F.col("orders").alias("frequency"), "monetary").checkpoint()
+    current = features.buyer_orders(events, DRIFT_CURRENT).select("recency_days", F.col("orders").alias("frequency"), "monetary").checkpoint()
     return monitoring.feature_drift(base, current, DRIFT_FEATURES)
 
 

@@ -60,20 +60,31 @@ def category_brand_monthly(silver: DataFrame) -> DataFrame:
     )
 
 
-def top_products_daily(silver: DataFrame, k: int = 10) -> DataFrame:
+# Hash buckets a day's products are ranked in before the day's final ranking.
+TOP_K_BUCKETS = 64
+
+
+def top_products_daily(silver: DataFrame, k: int = 10, buckets: int = TOP_K_BUCKETS) -> DataFrame:
     """The ``k`` products with the highest purchase revenue on each day.
 
     Ties go to the smaller product id; NaN revenue ranks above every number.
-    Revenue is first aggregated per (day, product), so the ranking window sees
-    one row per product sold that day.
+    Revenue is first aggregated per (day, product). Ranking runs in two
+    steps so no task sorts a whole day's catalogue: each (day, hash bucket of
+    product) keeps its own top ``k``, and the day's top ``k`` is taken from
+    those at most ``k * buckets`` rows. The order is total, so the result
+    is the same as one ranking over the day.
     """
     daily = (
         silver.filter(F.col("event_type") == "purchase")
         .groupBy(utc_day("event_time").alias("date"), "product_id")
         .agg(money_sum("price").alias("revenue"), F.count(F.lit(1)).alias("purchases"))
     )
-    rank = F.row_number().over(Window.partitionBy("date").orderBy(F.col("revenue").desc(), F.col("product_id").asc()))
-    return daily.withColumn("rank", rank.cast("int")).filter(F.col("rank") <= k).select(
+    order = [F.col("revenue").desc(), F.col("product_id").asc()]
+    bucket = F.pmod(F.xxhash64("product_id"), F.lit(buckets))
+    in_bucket = F.row_number().over(Window.partitionBy("date", "_bucket").orderBy(*order))
+    candidates = daily.withColumn("_bucket", bucket).withColumn("_r", in_bucket).filter(F.col("_r") <= k)
+    rank = F.row_number().over(Window.partitionBy("date").orderBy(*order))
+    return candidates.withColumn("rank", rank.cast("int")).filter(F.col("rank") <= k).select(
         "date", "rank", "product_id", "revenue", "purchases"
     )
 

@@ -97,11 +97,11 @@ def basket_pair_counts(
         *TRANSACTION_KEYS, "analysis_date", "item_type", F.col("item_value").alias("v"), F.col("transactions").alias("n")
     )
     set_keys = [*TRANSACTION_KEYS, "analysis_date", "item_type"]
-    sizes = items.groupBy(*set_keys).agg(F.count(F.lit(1)).alias("size"))
-    largest = sizes.agg(F.max("size")).first()[0] or 0
-    if largest <= max_set_size:
+    if _largest_transaction(silver) <= max_set_size:
+        # No item set can hold more items than its transaction has rows.
         ab = _pairs_from_sets(counted, set_keys)
     else:
+        sizes = items.groupBy(*set_keys).agg(F.count(F.lit(1)).alias("size"))
         sized = counted.join(sizes, set_keys)
         small = sized.filter(F.col("size") <= max_set_size).drop("size")
         large = sized.filter(F.col("size") > max_set_size)
@@ -117,6 +117,12 @@ def basket_pair_counts(
     )
 
 
+def _largest_transaction(silver: DataFrame) -> int:
+    """Purchase rows of the largest transaction: an upper bound of any of its item sets."""
+    rows = purchases(silver).groupBy(*TRANSACTION_KEYS).agg(F.count(F.lit(1)).alias("rows"))
+    return rows.agg(F.max("rows")).first()[0] or 0
+
+
 def _pairs_from_sets(counted: DataFrame, set_keys: list[str]) -> DataFrame:
     """Ordered pairs of each item set, by collecting the set and exploding it twice."""
     sets = counted.groupBy(*set_keys).agg(F.collect_list(F.struct("v", "n")).alias("items"))

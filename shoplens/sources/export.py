@@ -10,6 +10,7 @@ id from the device id.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,24 +46,34 @@ def read_daily_shards(
     fmt: str = "parquet",
     prefix: str = "events_",
 ) -> tuple[DataFrame, list[str]]:
-    """Scans the per-day shard folders ``<root>/events_YYYYMMDD`` in a range.
+    """Scans the per-day shard folders ``<root>/<prefix>YYYYMMDD`` in a range.
 
     Shards that do not exist are skipped and returned as the second element so
     the caller can report them. All existing shards are read in one scan.
+    ``event_date`` is the shard's day, taken from its folder name (a late
+    event keeps the day of the shard that delivered it); with a partition
+    style prefix such as ``event_date=`` it is the partition column.
     Raises ``FileNotFoundError`` when no shard in the range exists.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
+    base = root.rstrip("/")
     present, missing = [], []
     for day in shard_days(first, last):
-        path = f"{root.rstrip('/')}/{prefix}{day}"
+        path = f"{base}/{prefix}{day}"
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         (present if hpath.getFileSystem(conf).exists(hpath) else missing).append((day, path))
     if not present:
         raise FileNotFoundError(f"no export shard between {first} and {last} under {root}")
-    df = spark.read.format(fmt).load([path for _, path in present])
+    reader = spark.read.format(fmt)
+    if prefix.endswith("="):
+        reader = reader.option("basePath", base)
+    df = reader.load([path for _, path in present])
     if "event_date" not in df.columns:
-        df = df.withColumn("event_date", F.date_format(F.timestamp_micros("event_timestamp"), "yyyyMMdd"))
+        folder_day = F.regexp_extract(F.col("_metadata.file_path"), re.escape(prefix) + r"(\d{8})", 1)
+        df = df.select("*", folder_day.alias("event_date"))
+    else:
+        df = df.withColumn("event_date", F.col("event_date").cast("string"))
     return df, [day for day, _ in missing]
 
 

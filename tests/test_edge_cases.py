@@ -152,3 +152,18 @@ def test_export_options_replace_mapping_user_and_session(spark):
         mapping={"purchase": ("purchase", "refund")},
     ).first()
     assert (custom["event_type"], custom["user_id"], custom["user_session"]) == ("purchase", "12.7", "777")
+
+
+def test_shard_day_comes_from_the_folder_not_the_event_time(spark):
+    root = scratch_dir()
+    item = [("p1", "a", "acme", 1.0, 1)]
+    late = spark.createDataFrame([("x", 1705190400000000, "purchase", "web", "1.1", [], item)], EXPORT_DDL).drop("event_date")
+    late.write.parquet(f"{root}/events_20240115")  # the event happened on 2024-01-14
+    df, missing = read_daily_shards(spark, root, "20240114", "20240115")
+    assert missing == ["20240114"]
+    assert [r["event_date"] for r in df.select("event_date").collect()] == ["20240115"]
+    spark.createDataFrame([("20240116", 1705363200000000, "view_item", "web", "1.1", [], item)], EXPORT_DDL).write.partitionBy(
+        "event_date"
+    ).parquet(f"{root}/by_day")
+    by_day, _ = read_daily_shards(spark, f"{root}/by_day", "20240116", "20240116", prefix="event_date=")
+    assert [r["event_date"] for r in by_day.select("event_date").collect()] == ["20240116"]

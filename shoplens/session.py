@@ -47,7 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster the setting must name storage every executor can reach. Only a
     local session without the setting gets a fresh folder of its own, which is
-    then registered as the session's checkpoint folder.
+    then registered as the context's checkpoint folder (the setting itself
+    cannot change once the session runs).
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
@@ -59,8 +60,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write tables")
     folder = tempfile.mkdtemp(prefix="shoplens-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    sc.setCheckpointDir(folder)
     return folder
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import money_sum, seconds_between, utc_day
+from shoplens.session import range_partitioned
 
 # Score weights of views, cart steps, checkout steps and minutes.
 DEFAULT_WEIGHTS = (1, 2, 3, 4)
@@ -148,7 +149,7 @@ def inferred_sessions(silver: DataFrame, gap_minutes: int = 30, slices: int | No
     gap = gap_minutes * 60
     rows = silver.select("user_id", "event_time", (F.col("event_type") == "purchase").alias("is_purchase"))
     keys = [F.col("user_id"), F.col("event_time")]
-    ranged = rows.repartitionByRange(slices, *keys) if slices else rows.repartitionByRange(*keys)
+    ranged = range_partitioned(rows, keys, slices)
     tagged = ranged.withColumn("_slice", F.spark_partition_id())
     in_slice = Window.partitionBy("_slice", "user_id").orderBy("event_time")
     previous = F.lag("event_time").over(in_slice)

@@ -18,6 +18,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.session import range_partitioned
+
 _SLICE = "_slice"
 # Largest group a single task may sort in a plain window.
 MAX_GROUP_ROWS = 2_000_000
@@ -39,7 +41,7 @@ def _plain(df: DataFrame, group_cols: list[str], order_cols: list[str], sums: Ma
 
 def _sliced(df: DataFrame, group_cols: list[str], order_cols: list[str], sums: Mapping[str, Column], slices: int | None) -> DataFrame:
     keys = [F.col(c) for c in group_cols + order_cols]
-    ranged = df.repartitionByRange(slices, *keys) if slices else df.repartitionByRange(*keys)
+    ranged = range_partitioned(df, keys, slices)
     values = {f"_v_{name}": expr for name, expr in sums.items()}
     tagged = ranged.withColumns({_SLICE: F.spark_partition_id(), **values})
 
@@ -79,7 +81,8 @@ def running_totals(
     Rows tied on every order column are summed in an arbitrary order among
     themselves. Group columns must not be NULL. The size check runs one
     aggregation job; ``slices`` sets the number of range partitions of the
-    skew-safe path (default: the session's shuffle partition count).
+    skew-safe path (default: from the data's estimated size, at least the
+    session's shuffle partition count).
     """
     group_cols, order_cols = list(group_cols), list(order_cols)
     if largest_group(df, group_cols) <= max_group_rows:

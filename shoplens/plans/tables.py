@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.schemas import column_names, struct_of
+from shoplens.session import range_partitioned
 
 
 def table_location(root: str, layer: str, name: str) -> str:
@@ -70,10 +71,11 @@ def write_clustered(df: DataFrame, location: str, keys: Sequence[str], mode: str
     """Writes rows range-partitioned and sorted by ``keys``.
 
     Each output file then covers a narrow key range, so Parquet min/max
-    statistics let filtered reads skip files.
+    statistics let filtered reads skip files. The number of files follows
+    the data's estimated size (about 256 MB each) unless ``partitions`` is given.
     """
     cols = [F.col(k) for k in keys]
-    laid_out = (df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)).sortWithinPartitions(*cols)
+    laid_out = range_partitioned(df, cols, partitions).sortWithinPartitions(*cols)
     laid_out.write.mode(mode).parquet(location)
 
 

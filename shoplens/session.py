@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC calendar days, adaptive execution that
 # coalesces small shuffle partitions, splits skewed join and rebalance
@@ -67,3 +67,33 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+# Bytes each range partition (one clustered output file, one slice) aims at.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def partitions_for(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int | None:
+    """Range partitions for ``df`` when its estimated size calls for more than
+    the session's shuffle partition count: the estimate over ``target_bytes``.
+
+    Returns None otherwise, leaving the count to the session (and adaptive
+    execution, which coalesces small range partitions). The estimate is the
+    optimizer's, from file sizes and column widths; no job runs. Range
+    repartitioning keeps a count it is given, so at scale the count must grow
+    with the data rather than stay at a fixed setting.
+    """
+    spark = df.sparkSession
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    try:
+        estimated = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:  # the estimate is advisory; without it the session decides
+        return None
+    wanted = -(-estimated // target_bytes)
+    return wanted if wanted > floor else None
+
+
+def range_partitioned(df: DataFrame, columns: list, partitions: int | None = None) -> DataFrame:
+    """``df`` range-partitioned on ``columns`` into ``partitions`` pieces, or as many as its size calls for."""
+    count = partitions or partitions_for(df)
+    return df.repartitionByRange(count, *columns) if count else df.repartitionByRange(*columns)

@@ -4,7 +4,9 @@ import os
 
 import pytest
 
-from shoplens.session import checkpoint_root, new_workspace
+from shoplens.jobs.inputs import silver
+
+from shoplens.session import checkpoint_root, new_workspace, partitions_for, range_partitioned
 
 
 class _Conf:
@@ -52,3 +54,11 @@ def test_local_session_without_setting_gets_its_own_folder():
 def test_cluster_session_without_setting_fails_clearly():
     with pytest.raises(RuntimeError):
         checkpoint_root(_Session("yarn"))
+
+
+def test_range_partitions_grow_with_the_estimated_size(spark, sf0001):
+    events = silver(spark, sf0001)
+    assert partitions_for(events) is None  # small: the session's own count applies
+    many = partitions_for(events, target_bytes=1024)
+    assert many > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert range_partitioned(events, ["event_time"], 5).rdd.getNumPartitions() == 5

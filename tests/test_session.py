@@ -1,11 +1,10 @@
-"""Where jobs put the tables they write: the configured shared folder, or a local fallback."""
+"""Session helpers: where jobs put the tables they write, and how many range partitions they use."""
 
 import os
 
 import pytest
 
 from shoplens.jobs.inputs import silver
-
 from shoplens.session import checkpoint_root, new_workspace, partitions_for, range_partitioned
 
 

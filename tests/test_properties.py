@@ -7,6 +7,7 @@ import pytest
 from conftest import events_frame
 from pyspark.sql import functions as F
 
+from shoplens.jobs.inputs import export_bronze
 from shoplens.jobs.inputs import silver as read_silver
 from shoplens.operators import baskets, cohorts, engagement, performance, purchases
 from shoplens.operators.clean import clean_events, to_bronze
@@ -69,11 +70,25 @@ def test_results_do_not_depend_on_partitioning(silver, partitions):
         assert build(reshuffled).exceptAll(build(silver)).count() == 0
 
 
-def test_ansi_mode_does_not_change_results(spark, silver):
-    before = performance.product_performance(silver).collect()
+@pytest.mark.parametrize(
+    "build",
+    [performance.product_performance, cohorts.cohort_retention, purchases.purchase_history, engagement.daily_engagement],
+)
+def test_ansi_mode_does_not_change_results(spark, silver, build):
+    before = build(silver).collect()
     spark.conf.set("spark.sql.ansi.enabled", "false")
     try:
-        after = performance.product_performance(silver).collect()
+        after = build(silver).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+    assert sorted(map(tuple, before), key=str) == sorted(map(tuple, after), key=str)
+
+
+def test_ansi_mode_does_not_change_export_bronze(spark, sf0001):
+    before = export_bronze(spark, sf0001).collect()
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        after = export_bronze(spark, sf0001).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
     assert sorted(map(tuple, before), key=str) == sorted(map(tuple, after), key=str)

@@ -8,7 +8,7 @@ from conftest import events_frame
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from shoplens.operators import baskets, cohorts, engagement, performance
+from shoplens.operators import baskets, cohorts, engagement, performance, purchases
 from shoplens.operators.clean import clean_events, to_bronze
 
 TYPES = ["view", "cart", "purchase", "remove_from_cart", "wishlist", None]
@@ -21,7 +21,7 @@ row = st.tuples(
     st.sampled_from(["a.b", "a", "c.d.e", None]),
     st.sampled_from(["acme", "bolt", None]),
     st.sampled_from([1.0, 2.5, 0.0, None]),
-    st.sampled_from(["u1", "u2", "u3"]),
+    st.sampled_from(["1", "2", "30000000000"]),
     st.sampled_from(["s1", "s2", "s3", None]),
 )
 
@@ -180,3 +180,24 @@ def test_daily_engagement_matches_brute_force(spark, drawn):
     assert got.keys() == want.keys()
     for day, values in want.items():
         assert got[day] == pytest.approx(values, rel=1e-9, abs=1e-9)
+
+
+def _history(rows):
+    buys = [r for r in _silver_rows(rows) if r[1] == "purchase"]
+    by_user = defaultdict(list)
+    for when, _, product, _, _, _, price, user, _ in buys:
+        by_user[user].append((dt.datetime.fromisoformat(when), product, price))
+    out = []
+    for user, events in by_user.items():
+        for number, (when, _, price) in enumerate(sorted(events), start=1):
+            out.append((int(user), when, when.date(), price, number))
+    return sorted(out, key=str)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(row, min_size=0, max_size=40))
+def test_purchase_history_matches_brute_force(spark, drawn):
+    rows = _rows(drawn)
+    silver = clean_events(to_bronze(events_frame(spark, rows)))
+    got = sorted((tuple(r) for r in purchases.purchase_history(silver).collect()), key=str)
+    assert got == _history(rows)

@@ -45,11 +45,14 @@ def read_daily_shards(
     last: str | dt.date,
     fmt: str = "parquet",
     prefix: str = "events_",
+    on_missing: str = "skip",
 ) -> tuple[DataFrame, list[str]]:
     """Scans the per-day shard folders ``<root>/<prefix>YYYYMMDD`` in a range.
 
-    Shards that do not exist are skipped and returned as the second element so
-    the caller can report them. All existing shards are read in one scan.
+    With ``on_missing="skip"`` shards that do not exist are skipped and
+    returned as the second element so the caller can report them; with
+    ``"fail"`` any missing shard raises ``FileNotFoundError`` naming them.
+    All existing shards are read in one scan.
     ``event_date`` is the shard's day, taken from its folder name (a late
     event keeps the day of the shard that delivered it); with a partition
     style prefix such as ``event_date=`` it is the partition column.
@@ -63,6 +66,10 @@ def read_daily_shards(
         path = f"{base}/{prefix}{day}"
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         (present if hpath.getFileSystem(conf).exists(hpath) else missing).append((day, path))
+    if on_missing not in ("skip", "fail"):
+        raise ValueError("on_missing must be 'skip' or 'fail'")
+    if missing and on_missing == "fail":
+        raise FileNotFoundError(f"missing export shards under {root}: {', '.join(day for day, _ in missing)}")
     if not present:
         raise FileNotFoundError(f"no export shard between {first} and {last} under {root}")
     reader = spark.read.format(fmt)

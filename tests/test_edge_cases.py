@@ -70,6 +70,8 @@ def test_missing_shard_is_skipped_and_reported(spark):
     assert df.count() == 2
     with pytest.raises(FileNotFoundError):
         read_daily_shards(spark, root, "20240201", "20240203")
+    with pytest.raises(FileNotFoundError, match="20240115"):
+        read_daily_shards(spark, root, "20240114", "20240116", on_missing="fail")
 
 
 def test_ingest_without_any_shard_fails(spark):

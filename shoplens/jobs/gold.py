@@ -113,6 +113,11 @@ def session_window_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.daily_inferred_engagement(silver(spark, data_dir), gap_minutes=30)
 
 
+def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and product: cart rows and those not followed by a purchase of it by the same user within 24 hours."""
+    return performance.cart_abandonment(silver(spark, data_dir), window_hours=24)
+
+
 def product_funnel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and product: funnel step counts and view-to-cart, cart-to-purchase and view-to-purchase rates."""
     return performance.funnel_conversion(silver(spark, data_dir))
@@ -351,3 +356,18 @@ daily AS (
 SELECT date, CAST(n AS BIGINT) AS sessions, seconds / 60.0 / n AS avg_session_minutes, events / n AS avg_events_per_session,
        CAST(buying AS BIGINT) AS buying_sessions, buying / n AS buying_share
 FROM daily"""
+
+CART_ABANDONMENT_SQL = "WITH" + SILVER_SQL + """,
+carts AS (SELECT user_id, product_id, event_time FROM silver WHERE event_type = 'cart'),
+buys AS (SELECT user_id, product_id, event_time FROM silver WHERE event_type = 'purchase'),
+flagged AS (
+  SELECT c.event_time, c.product_id,
+         NOT EXISTS (SELECT 1 FROM buys b
+                     WHERE b.user_id = c.user_id AND b.product_id = c.product_id
+                       AND b.event_time >= c.event_time AND b.event_time < c.event_time + INTERVAL 24 HOUR) AS abandoned
+  FROM carts c
+)
+SELECT CAST(event_time AS DATE) AS date, product_id, CAST(COUNT(*) AS BIGINT) AS carts,
+       CAST(COUNT(*) FILTER (WHERE abandoned) AS BIGINT) AS abandoned,
+       COUNT(*) FILTER (WHERE abandoned) / COUNT(*) AS abandonment_rate
+FROM flagged GROUP BY ALL"""

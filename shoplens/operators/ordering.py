@@ -90,6 +90,38 @@ def running_totals(
     return _sliced(df, group_cols, order_cols, sums, slices)
 
 
+def least_from_here(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence[str],
+    value: Column,
+    name: str,
+    max_group_rows: int = MAX_GROUP_ROWS,
+    slices: int | None = None,
+) -> DataFrame:
+    """Adds ``name``: the least non-NULL ``value`` over this row and every later
+    row of its group, in ascending ``order_cols`` order (a suffix minimum).
+
+    Like ``running_totals`` it measures the largest group first. A group too
+    large for one task is range-partitioned into slices; each slice takes its
+    local suffix minimum, and the minimum of the later slices of the same
+    group -- one row per slice and group -- is joined back.
+    """
+    group_cols, order_cols = list(group_cols), list(order_cols)
+    if largest_group(df, group_cols) <= max_group_rows:
+        frame = Window.partitionBy(*group_cols).orderBy(*order_cols).rowsBetween(Window.currentRow, Window.unboundedFollowing)
+        return df.withColumn(name, F.min(value).over(frame))
+    ranged = range_partitioned(df, [F.col(c) for c in group_cols + order_cols], slices)
+    tagged = ranged.withColumns({_SLICE: F.spark_partition_id(), "_value": value})
+    local = Window.partitionBy(_SLICE, *group_cols).orderBy(*order_cols).rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    with_local = tagged.withColumn("_local", F.min("_value").over(local))
+    slice_least = tagged.groupBy(_SLICE, *group_cols).agg(F.min("_value").alias("_slice_least"))
+    later = Window.partitionBy(*group_cols).orderBy(_SLICE).rowsBetween(1, Window.unboundedFollowing)
+    after = slice_least.select(_SLICE, *group_cols, F.min("_slice_least").over(later).alias("_later"))
+    joined = with_local.join(after, [_SLICE, *group_cols])
+    return joined.select(*df.columns, F.least("_local", "_later").alias(name))
+
+
 def number_rows(
     df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], name: str = "row_number", max_group_rows: int = MAX_GROUP_ROWS
 ) -> DataFrame:

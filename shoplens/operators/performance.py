@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import money_sum, month_start, utc_day
+from shoplens.operators.ordering import least_from_here
 
 # A non-purchase row adds this text to the set of purchasing sessions a
 # product's order count is taken over, as the shop's original report does.
@@ -111,3 +112,30 @@ def funnel_conversion(silver: DataFrame) -> DataFrame:
         F.try_divide("purchases", "carts").alias("cart_to_purchase"),
         F.try_divide("purchases", "views").alias("view_to_purchase"),
     )
+
+
+def cart_abandonment(silver: DataFrame, window_hours: int = 24) -> DataFrame:
+    """Per day and product: cart rows, and those not followed by a purchase of
+    the same product by the same user within ``window_hours`` (a purchase in
+    the same second counts), with their share.
+
+    Each cart row looks up the user's next purchase of that product at or
+    after it -- a suffix minimum over the user-product's cart and purchase
+    rows in time order -- so no cart is paired with every purchase.
+    """
+    is_purchase = F.col("event_type") == "purchase"
+    steps = silver.filter(F.col("event_type").isin("cart", "purchase")).select(
+        "user_id", "product_id", "event_time", is_purchase.cast("int").alias("_purchase")
+    )
+    # Carts sort before purchases of the same second, so those purchases follow them.
+    with_next = least_from_here(
+        steps, ["user_id", "product_id"], ["event_time", "_purchase"],
+        F.when(F.col("_purchase") == 1, F.col("event_time")), "next_purchase",
+    )
+    carts = with_next.filter(F.col("_purchase") == 0)
+    deadline = F.col("event_time") + F.expr(f"INTERVAL {int(window_hours)} HOURS")
+    abandoned = F.col("next_purchase").isNull() | (F.col("next_purchase") >= deadline)
+    counts = carts.groupBy(utc_day("event_time").alias("date"), "product_id").agg(
+        F.count(F.lit(1)).alias("carts"), F.count_if(abandoned).alias("abandoned")
+    )
+    return counts.select("date", "product_id", "carts", "abandoned", (F.col("abandoned") / F.col("carts")).alias("abandonment_rate"))

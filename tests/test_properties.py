@@ -11,7 +11,7 @@ from shoplens.jobs.inputs import export_bronze
 from shoplens.jobs.inputs import silver as read_silver
 from shoplens.operators import baskets, cohorts, engagement, performance, purchases
 from shoplens.operators.clean import clean_events, to_bronze
-from shoplens.operators.ordering import exact_quantiles, number_rows, running_totals
+from shoplens.operators.ordering import exact_quantiles, least_from_here, number_rows, running_totals
 
 
 @pytest.fixture(scope="module")
@@ -143,3 +143,15 @@ def test_inferred_sessions_do_not_depend_on_slicing(spark, silver):
     one = engagement.inferred_sessions(silver, slices=1)
     many = engagement.inferred_sessions(silver, slices=13)
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+def test_suffix_minimum_is_the_same_sliced_or_plain(spark):
+    # One group holds most rows; values are present on every third row only.
+    df = spark.range(3000).select(
+        F.when(F.col("id") % 10 < 7, F.lit("hot")).otherwise((F.col("id") % 5).cast("string")).alias("g"),
+        (F.col("id") * 7919 % 3000).alias("o"),
+        F.when(F.col("id") % 3 == 0, F.col("id") % 101).alias("v"),
+    )
+    plain = least_from_here(df, ["g"], ["o"], F.col("v"), "m", max_group_rows=10**9)
+    sliced = least_from_here(df, ["g"], ["o"], F.col("v"), "m", max_group_rows=10, slices=7)
+    assert plain.exceptAll(sliced).count() == 0 and sliced.count() == 3000

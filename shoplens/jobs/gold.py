@@ -113,6 +113,11 @@ def session_window_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.daily_inferred_engagement(silver(spark, data_dir), gap_minutes=30)
 
 
+def brand_switching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and top-level category: repeat purchases and how many changed brand from the buyer's previous one."""
+    return cohorts.brand_switching(silver(spark, data_dir))
+
+
 def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and product: cart rows and those not followed by a purchase of it by the same user within 24 hours."""
     return performance.cart_abandonment(silver(spark, data_dir), window_hours=24)
@@ -371,3 +376,18 @@ SELECT CAST(event_time AS DATE) AS date, product_id, CAST(COUNT(*) AS BIGINT) AS
        CAST(COUNT(*) FILTER (WHERE abandoned) AS BIGINT) AS abandoned,
        COUNT(*) FILTER (WHERE abandoned) / COUNT(*) AS abandonment_rate
 FROM flagged GROUP BY ALL"""
+
+BRAND_SWITCHING_SQL = "WITH" + SILVER_SQL + """,
+ordered AS (
+  SELECT event_time, category_L1, brand,
+         LAG(1) OVER w IS NOT NULL AS is_repeat,
+         LAG(brand) OVER w AS previous_brand
+  FROM silver WHERE event_type = 'purchase'
+  WINDOW w AS (PARTITION BY user_id, category_L1 ORDER BY event_time, product_id NULLS FIRST, brand NULLS FIRST)
+)
+SELECT CAST(date_trunc('month', event_time) AS DATE) AS month, category_L1,
+       CAST(COUNT(*) FILTER (WHERE is_repeat) AS BIGINT) AS repeat_purchases,
+       CAST(COUNT(*) FILTER (WHERE is_repeat AND brand IS DISTINCT FROM previous_brand) AS BIGINT) AS brand_switches,
+       CASE WHEN COUNT(*) FILTER (WHERE is_repeat) > 0
+            THEN COUNT(*) FILTER (WHERE is_repeat AND brand IS DISTINCT FROM previous_brand) / COUNT(*) FILTER (WHERE is_repeat) END AS switch_rate
+FROM ordered GROUP BY ALL"""

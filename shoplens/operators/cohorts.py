@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import money_sum, month_start
+from shoplens.operators.ordering import previous_row
 
 COHORT_KEYS = ("cohort_month", "cohort_category", "cohort_brand")
 
@@ -112,3 +113,26 @@ def cohort_retention_rates(retention: DataFrame) -> DataFrame:
         (F.col("retained_users") / F.col("cohort_size")).alias("retention_rate"),
         (F.col("total_revenue_from_cohort") / F.col("cohort_size")).alias("revenue_per_member"),
     )
+
+
+def brand_switching(silver: DataFrame) -> DataFrame:
+    """Per month and top-level category: repeat purchases and brand switches.
+
+    Within each buyer's purchases of one category in time order (ties by
+    product id, then brand), a purchase is a repeat when the buyer bought in
+    that category before, and a switch when its brand differs from the
+    previous purchase's brand (an unknown brand is a brand of its own).
+    """
+    rows = purchases(silver).select("user_id", "category_L1", "event_time", "product_id", "brand")
+    with_previous = previous_row(
+        rows, ["user_id", "category_L1"], ["event_time", "product_id", "brand"], ["brand"], "previous"
+    )
+    repeat = F.col("previous").isNotNull()
+    switch = repeat & ~F.col("brand").eqNullSafe(F.col("previous.brand"))
+    counts = with_previous.groupBy(month_start("event_time").alias("month"), "category_L1").agg(
+        F.count_if(repeat).alias("repeat_purchases"), F.count_if(switch).alias("brand_switches")
+    )
+    return counts.select(
+        "month", "category_L1", "repeat_purchases", "brand_switches",
+        F.try_divide(F.col("brand_switches"), F.col("repeat_purchases")).alias("switch_rate"),
+    )

@@ -122,6 +122,39 @@ def least_from_here(
     return joined.select(*df.columns, F.least("_local", "_later").alias(name))
 
 
+def previous_row(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence[str],
+    value_cols: Sequence[str],
+    name: str,
+    max_group_rows: int = MAX_GROUP_ROWS,
+    slices: int | None = None,
+) -> DataFrame:
+    """Adds ``name``: a struct of ``value_cols`` from the previous row of the same
+    group in ascending ``order_cols`` order, NULL on a group's first row (a lag).
+
+    A group too large for one task is range-partitioned into slices; each
+    slice lags locally, and a slice's first row takes the last row of the
+    nearest earlier slice holding the group (one row per slice and group).
+    """
+    group_cols, order_cols, value_cols = list(group_cols), list(order_cols), list(value_cols)
+    values = F.struct(*[F.col(c) for c in value_cols])
+    if largest_group(df, group_cols) <= max_group_rows:
+        return df.withColumn(name, F.lag(values).over(Window.partitionBy(*group_cols).orderBy(*order_cols)))
+    ranged = range_partitioned(df, [F.col(c) for c in group_cols + order_cols], slices)
+    tagged = ranged.withColumns({_SLICE: F.spark_partition_id(), "_values": values})
+    local = tagged.withColumn("_local", F.lag("_values").over(Window.partitionBy(_SLICE, *group_cols).orderBy(*order_cols)))
+    last_in_slice = tagged.groupBy(_SLICE, *group_cols).agg(
+        F.max_by("_values", F.struct(*[F.col(c) for c in order_cols])).alias("_last")
+    )
+    earlier = last_in_slice.select(
+        _SLICE, *group_cols, F.lag("_last").over(Window.partitionBy(*group_cols).orderBy(_SLICE)).alias("_earlier")
+    )
+    joined = local.join(earlier, [_SLICE, *group_cols])
+    return joined.select(*df.columns, F.coalesce("_local", "_earlier").alias(name))
+
+
 def number_rows(
     df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], name: str = "row_number", max_group_rows: int = MAX_GROUP_ROWS
 ) -> DataFrame:

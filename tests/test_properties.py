@@ -11,7 +11,7 @@ from shoplens.jobs.inputs import export_bronze
 from shoplens.jobs.inputs import silver as read_silver
 from shoplens.operators import baskets, cohorts, engagement, performance, purchases
 from shoplens.operators.clean import clean_events, to_bronze
-from shoplens.operators.ordering import exact_quantiles, least_from_here, number_rows, running_totals
+from shoplens.operators.ordering import exact_quantiles, least_from_here, number_rows, previous_row, running_totals
 
 
 @pytest.fixture(scope="module")
@@ -155,3 +155,17 @@ def test_suffix_minimum_is_the_same_sliced_or_plain(spark):
     plain = least_from_here(df, ["g"], ["o"], F.col("v"), "m", max_group_rows=10**9)
     sliced = least_from_here(df, ["g"], ["o"], F.col("v"), "m", max_group_rows=10, slices=7)
     assert plain.exceptAll(sliced).count() == 0 and sliced.count() == 3000
+
+
+def test_previous_row_is_the_same_sliced_or_plain(spark):
+    # One group holds most rows; orders are unique within a group.
+    df = spark.range(3000).select(
+        F.when(F.col("id") % 10 < 7, F.lit("hot")).otherwise((F.col("id") % 5).cast("string")).alias("g"),
+        F.col("id").alias("o"),
+        F.when(F.col("id") % 4 > 0, (F.col("id") * 31 % 17).cast("string")).alias("v"),
+    )
+    plain = previous_row(df, ["g"], ["o"], ["v", "o"], "p", max_group_rows=10**9)
+    sliced = previous_row(df, ["g"], ["o"], ["v", "o"], "p", max_group_rows=10, slices=7)
+    assert plain.exceptAll(sliced).count() == 0 and sliced.count() == 3000
+    # Four groups ('hot', '2', '3', '4'), so four first rows without a previous one.
+    assert plain.filter(F.col("p").isNull()).count() == 4

@@ -28,8 +28,11 @@ _TEXT_SCHEMA = ", ".join(f"{name} string" for name in BRONZE_COLUMNS)
 REJECT_REASONS = ("field_count", "bad_time", "bad_event_type", "missing_key", "bad_price")
 
 
-def typed_events(text: DataFrame) -> DataFrame:
-    """Converts the nine text fields to the bronze types; empty text is NULL."""
+def typed_events(text: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Converts the nine text fields to the bronze types; empty text is NULL.
+
+    Columns named in ``keep`` follow unchanged.
+    """
     cols = {name: F.nullif(F.col(name), F.lit("")) for name in BRONZE_COLUMNS}
     return text.select(
         parse_event_time(cols["event_time"]).alias("event_time"),
@@ -37,6 +40,7 @@ def typed_events(text: DataFrame) -> DataFrame:
         plain_number(cols["price"]).alias("price"),
         cols["user_id"].alias("user_id"),
         cols["user_session"].alias("user_session"),
+        *keep,
     )
 
 
@@ -45,12 +49,19 @@ def keep_shop_event_types(df: DataFrame, allowed: Sequence[str] = SHOP_EVENT_TYP
     return df.filter(F.col("event_type").isin(*allowed))
 
 
-def read_event_csv(spark: SparkSession, paths: str | Sequence[str], allowed: Sequence[str] = SHOP_EVENT_TYPES) -> DataFrame:
+def read_event_csv(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    allowed: Sequence[str] = SHOP_EVENT_TYPES,
+    with_file: bool = False,
+) -> DataFrame:
     """Bronze rows from CSV event files (gzip or plain), all files in one scan.
 
-    Each file's first line is its header and is skipped. Gzip files are not
-    splittable, so each is one scan task; convert them to Parquet once when
-    they are read repeatedly.
+    Each file's first line is its header and is skipped. With ``with_file``
+    each row also carries ``source_file``, the name of the file it came from,
+    which the layer refresh and the restartable loads key their work on.
+    Gzip files are not splittable, so each is one scan task; convert them to
+    Parquet once when they are read repeatedly.
     """
     text = (
         spark.read.schema(_TEXT_SCHEMA)
@@ -59,7 +70,10 @@ def read_event_csv(spark: SparkSession, paths: str | Sequence[str], allowed: Seq
         .option("enforceSchema", True)
         .csv(list(paths) if not isinstance(paths, str) else paths)
     )
-    return keep_shop_event_types(typed_events(text), allowed)
+    if not with_file:
+        return keep_shop_event_types(typed_events(text), allowed)
+    named = text.select("*", F.col("_metadata.file_name").alias("source_file"))
+    return keep_shop_event_types(typed_events(named, keep=("source_file",)), allowed)
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:

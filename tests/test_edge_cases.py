@@ -127,6 +127,9 @@ def test_read_event_csv_gzip(spark):
     assert rows["p2"]["brand"] == "Smith, Sons" and rows["p2"]["price"] is None
     assert rows["p3"]["event_time"] is None
     assert rows["p5"]["price"] is None
+    named = csv_files.read_event_csv(spark, path, with_file=True)
+    assert {r["source_file"] for r in named.collect()} == {"events-2024-01.csv.gz"}
+    assert named.columns[-1] == "source_file" and named.count() == 4
 
 
 def test_parse_event_lines_matches_file_reader(spark):

@@ -9,6 +9,7 @@ from shoplens.operators.clean import clean_events, to_bronze
 from shoplens.plans import incremental, layers, loads
 from shoplens.plans.tables import append_table, overwrite_table, read_typed, reset_table
 from shoplens.schemas import BRONZE_DDL, SILVER_DDL
+from shoplens.sources.csv_files import read_event_csv
 
 # Made-up deliveries: the golden rows split over three files, with one
 # January row arriving late in the March file.
@@ -98,3 +99,15 @@ def test_append_adds_and_overwrite_replaces(spark, deliveries):
     assert _same(read_typed(spark, location, BRONZE_DDL), bronze)
     with pytest.raises(ValueError):
         append_table(bronze.drop("price"), location, BRONZE_DDL)
+
+
+def test_refresh_layers_straight_from_csv_files(spark, deliveries):
+    # The deliveries written out as the monthly gzip CSV files they would arrive as.
+    root = scratch_dir()
+    for name in FILES:
+        rows = deliveries.filter(F.col("source_file") == name).drop("source_file")
+        writer = rows.coalesce(1).write.option("header", True).option("compression", "gzip")
+        writer.option("timestampFormat", "yyyy-MM-dd HH:mm:ss 'UTC'").csv(f"{root}/landing/{name}")
+    events = read_event_csv(spark, [f"{root}/landing/{name}" for name in FILES], with_file=True)
+    counts = {r["table_name"]: r["row_count"] for r in layers.refresh_layers(events, root + "/warehouse").collect()}
+    assert counts["bronze"] == 12 and counts["silver"] == 11

@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from shoplens.functions.columns import csv_field_count, is_plain_number, parse_event_time, plain_number
 from shoplens.schemas import BRONZE_COLUMNS, SHOP_EVENT_TYPES
 
-_TEXT_SCHEMA = ", ".join(f"{name} string" for name in BRONZE_COLUMNS)
+# The nine delivered fields, read as text before typing.
+CSV_TEXT_DDL = ", ".join(f"{name} string" for name in BRONZE_COLUMNS)
+_TEXT_SCHEMA = CSV_TEXT_DDL
 
 # Order of the checks a rejected line fails first, and the reason recorded for it.
 REJECT_REASONS = ("field_count", "bad_time", "bad_event_type", "missing_key", "bad_price")

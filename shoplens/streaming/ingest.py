@@ -15,11 +15,13 @@ stream running instead.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.operators.clean import keep_event_types
 from shoplens.plans.loads import FILE_COLUMN
 from shoplens.schemas import BRONZE_COLUMNS, BRONZE_DDL, EXPORT_DDL, SHOP_EVENTS_DDL, struct_of
+from shoplens.sources.csv_files import CSV_TEXT_DDL, typed_events
 from shoplens.sources.export import export_to_bronze, select_shards
 
 CATCH_UP = {"availableNow": True}
@@ -33,6 +35,20 @@ def landed_files(spark: SparkSession, landing: str, ddl: str = SHOP_EVENTS_DDL,
     return reader.load(landing)
 
 
+def landed_csv_files(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of typed event rows from CSV files (gzip or plain) landing in ``landing``.
+
+    Each file's header line is skipped, fields bind by position and are typed
+    as the batch CSV reader types them, and ``source_file`` is the file's name.
+    """
+    reader = spark.readStream.schema(struct_of(CSV_TEXT_DDL)).option("header", True).option("mode", "PERMISSIVE")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    text = reader.csv(landing)
+    named = text.select("*", F.col("_metadata.file_name").alias(FILE_COLUMN))
+    return typed_events(named, keep=(FILE_COLUMN,))
+
+
 def write_files(stream: DataFrame, output: str, checkpoint: str, partition_by: tuple[str, ...] = (), trigger: dict | None = None) -> StreamingQuery:
     """Starts an exactly-once Parquet file sink for an append-only stream."""
     writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
@@ -42,14 +58,26 @@ def write_files(stream: DataFrame, output: str, checkpoint: str, partition_by: t
 
 
 def file_ingest(
-    spark: SparkSession, landing: str, bronze: str, checkpoint: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    landing: str,
+    bronze: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
     """Streams landed monthly event files into bronze, partitioned by delivering file.
 
-    Applies the shop's event-type allow-list; each landed file's allowed
-    rows reach bronze exactly once.
+    ``fmt="csv"`` reads the delivered (gzip) CSV files themselves; the default
+    reads typed Parquet files that carry ``source_file``. Applies the shop's
+    event-type allow-list; each landed file's allowed rows reach bronze
+    exactly once.
     """
-    rows = keep_event_types(landed_files(spark, landing, SHOP_EVENTS_DDL, max_files_per_trigger=max_files_per_trigger))
+    if fmt == "csv":
+        landed = landed_csv_files(spark, landing, max_files_per_trigger)
+    else:
+        landed = landed_files(spark, landing, SHOP_EVENTS_DDL, fmt, max_files_per_trigger)
+    rows = keep_event_types(landed)
     return write_files(rows.select(*BRONZE_COLUMNS, FILE_COLUMN), bronze, checkpoint, (FILE_COLUMN,), trigger)
 
 

@@ -135,3 +135,18 @@ def test_daily_engagement_stream_tracks_moved_first_days(spark, frames, everythi
     assert _same(got, want)
     feb1 = got.filter(F.col("date") == "2024-02-01").first()
     assert feb1["new_sessions"] == 0
+
+
+def test_file_ingest_from_landed_csv_files(spark, frames, everything):
+    root = scratch_dir()
+    landing, bronze, checkpoint = root + "/landing", root + "/bronze", root + "/cp"
+    for i, frame in enumerate(frames):
+        # Each delivery lands as a gzip CSV file with a header, times as the shop writes them.
+        writer = frame.drop("source_file").coalesce(1).write.option("header", True).option("compression", "gzip")
+        writer.option("timestampFormat", "yyyy-MM-dd HH:mm:ss 'UTC'").option("nullValue", "").csv(f"{landing}/delivery={i}")
+        ingest.run(ingest.file_ingest(spark, landing, bronze, checkpoint, fmt="csv"))
+    got = spark.read.parquet(bronze)
+    assert got.select("source_file").distinct().count() == 3
+    # A NaN price written as text reads back as no price ("NaN" is not a plain number).
+    want = to_bronze(everything).withColumn("price", F.when(~F.isnan("price"), F.col("price")))
+    assert _same(ingest.read_bronze(spark, bronze), want)

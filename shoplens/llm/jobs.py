@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import line_dedup, mixing, ngram_model, quality, secret_scan, shingle_join
+from shoplens.llm import decontamination, line_dedup, mixing, ngram_model, personal_data, quality, secret_scan, shingle_join, vector_search
 from shoplens.llm.tables import hash_remainder
 
 
@@ -67,3 +67,22 @@ def ngram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, held_out = _table(spark, data_dir, "documents"), hash_remainder("doc_id", 7) == 2
     scores = ngram_model.score_ngrams(documents, ngram_model.fit_ngrams(documents.where(~held_out)))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return vector_search.nearest(vectors, vectors.where("vec_id % 100 = 0"), vector_search.fit_index(vectors))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mail and IP addresses, card and phone numbers in every document."""
+    found = personal_data.find_personal_data(_table(spark, data_dir, "documents"))
+    base = F.filter("spans", lambda s: s["base"])
+    counts = [_count(base, kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(_joined(base), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold benchmark questions, with the questions' ids."""
+    return decontamination.contaminated_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

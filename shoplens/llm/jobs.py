@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import decontamination, line_dedup, mixing, ngram_model, personal_data, quality, secret_scan, shingle_join, vector_search
+from shoplens.llm import decontamination, line_dedup, mixing, ngram_model, personal_data, quality, secret_scan, shingle_join, toxicity, vector_search
 from shoplens.llm.tables import hash_remainder
 
 
@@ -86,3 +86,10 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold benchmark questions, with the questions' ids."""
     return decontamination.contaminated_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score of every document, learnt from three quarters of the labelled ones."""
+    documents, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    model = toxicity.fit_toxicity(documents, labels.where(hash_remainder("doc_id", 4) != 2).select("doc_id", F.col("toxic").alias("label")))
+    return _folded(toxicity.score_toxicity(documents, model), 4, 2)

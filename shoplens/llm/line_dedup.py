@@ -88,13 +88,13 @@ def line_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     of_text = np.searchsorted(feeds, ends) + np.arange(len(ends))  # one line more than line feeds in each text
     finish = np.concatenate([begins[1:], [len(raw)]])
 
-    at = np.arange(len(raw), dtype=np.int64)
+    at = np.arange(len(raw), dtype=np.int32)
     blank = _BLANK[raw]
     fresh = np.ones(len(raw), bool)
     fresh[1:] = blank[:-1]
     fresh[begins[begins < len(raw)]] = True
     fresh &= ~blank
-    inside = at - np.maximum.accumulate(np.where(fresh, at, 0))
+    inside = at - np.maximum.accumulate(np.where(fresh, at, np.int32(0)))
     starts = np.flatnonzero(fresh | (~blank & (inside >= SHINGLE) & ((raw & 0xC0) != 0x80)))
     borders = np.searchsorted(starts, np.concatenate([begins, [len(raw)]]))
     left = np.repeat(finish, np.diff(borders)) - starts

@@ -12,11 +12,11 @@ import xxhash
 # Shingle tokens keep 48 bits, so that a row number fits above them in one sortable integer.
 TOKEN_BITS = 48
 MAX_ROWS = 1 << (64 - TOKEN_BITS)
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 
 
 def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """The batch in pieces of about 16 MB of text, so that memory does not follow the batch's row count."""
+    """The batch in pieces of about 4 MB of text, so that memory does not follow the batch's row count."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     start, held = 0, 0
     for row, size in enumerate(sizes):

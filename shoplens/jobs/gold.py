@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.jobs.inputs import EXPORT_SILVER_SQL, EXPORT_VISIT_SILVER_SQL, SILVER_SQL, export_silver, export_visit_silver, silver
+from shoplens.jobs.stored import gold_table
 from shoplens.operators import cohorts, engagement, performance, purchases
 
 
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily funnel counts, revenue and orders per product, brand and top-level category."""
-    return performance.product_performance(silver(spark, data_dir))
+    return gold_table(spark, data_dir, "product_performance")
 
 
 def product_performance_exact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +46,7 @@ def session_first_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily session engagement with the original report's score labels."""
-    return engagement.daily_engagement(silver(spark, data_dir))
+    return gold_table(spark, data_dir, "daily_engagement")
 
 
 def daily_engagement_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +81,7 @@ def cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly retention, revenue and purchases per cohort, weighted as the original report."""
-    return cohorts.cohort_retention(silver(spark, data_dir))
+    return gold_table(spark, data_dir, "cohort_retention")
 
 
 def cohort_retention_exact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +96,7 @@ def cohort_retention_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase row numbered per user in time order."""
-    return purchases.purchase_history(silver(spark, data_dir))
+    return gold_table(spark, data_dir, "purchase_history")
 
 
 def export_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,7 +125,7 @@ def brand_switching(silver: DataFrame) -> DataFrame:
     """
     rows = purchases(silver).select("user_id", "category_L1", "event_time", "product_id", "brand")
     with_previous = previous_row(
-        rows, ["user_id", "category_L1"], ["event_time", "product_id", "brand"], ["brand"], "previous"
+        rows, ["user_id", "category_L1"], ["event_time", "product_id", "brand"], ["brand"], "previous", month_start("event_time")
     )
     repeat = F.col("previous").isNotNull()
     switch = repeat & ~F.col("brand").eqNullSafe(F.col("previous.brand"))

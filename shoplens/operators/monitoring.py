@@ -41,7 +41,7 @@ def auc_by_group(df: DataFrame, group_cols: Sequence[str], score: str, label: st
     by_score = df.groupBy(*group_cols, F.col(score).alias("_score")).agg(
         F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg")
     )
-    cum = running_totals(by_score, group_cols, ["_score"], {"_neg_upto": F.col("_neg")})
+    cum = running_totals(by_score, group_cols, ["_score"], {"_neg_upto": F.col("_neg")}, _score_slice(F.col("_score")))
     wins = F.col("_pos") * (F.col("_neg_upto") - F.col("_neg") + 0.5 * F.col("_neg"))
     sums = cum.groupBy(*group_cols).agg(
         F.sum(wins).alias("_wins"), F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n")
@@ -52,6 +52,11 @@ def auc_by_group(df: DataFrame, group_cols: Sequence[str], score: str, label: st
     )
 
 
+def _score_slice(score: Column) -> Column:
+    """Thousandths of a probability; NaN sorts last."""
+    return F.when(F.isnan(score), float("inf")).otherwise(F.floor(F.greatest(F.lit(-1.0), F.least(F.lit(2.0), score)) * 1000).cast("double"))
+
+
 def evaluate_model(log: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Per model version and week: rows, positives, AUC, and precision, recall and
     positive rate at ``score >= threshold``, over rows with both score and label."""

@@ -1,13 +1,11 @@
-"""Running totals and row numbers that stay balanced when one group is huge.
+"""Running totals, row numbers, lags and suffix minima that stay balanced when one group is huge.
 
 A plain ``Window.partitionBy(key).orderBy(...)`` sends every row of a key to
-one task, and adaptive execution cannot split a window. ``running_totals``
-therefore first measures the largest group. When every group is within
-``max_group_rows`` it uses the plain window, which is cheapest. Otherwise the
-rows are range-partitioned on (group, order), so a large group spans many
-slices; each slice computes its local running sum, the per-(slice, group)
-totals -- one row per group per slice -- give each slice's offset, and the
-offsets are joined back.
+one task, and adaptive execution cannot split a window. These functions cut
+each group into slices by a value the caller derives from the order columns,
+such as the day of a timestamp. Windows run within (group, slice); what a
+slice needs from the others comes from one row per group and slice. There is
+one plan for every group size.
 """
 
 from __future__ import annotations
@@ -18,185 +16,123 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.session import range_partitioned
-
 _SLICE = "_slice"
-# Largest group a single task may sort in a plain window.
-MAX_GROUP_ROWS = 2_000_000
-
-
-def largest_group(df: DataFrame, group_cols: Sequence[str]) -> int:
-    """Row count of the largest group (of all rows when there are no group columns)."""
-    if not group_cols:
-        return df.count()
-    row = df.groupBy(*group_cols).count().agg(F.max("count")).first()
-    return int(row[0] or 0)
+# Ranges that exact_quantiles cuts a column's values into.
+VALUE_SLICES = 1024
 
 
-def _plain(df: DataFrame, group_cols: list[str], order_cols: list[str], sums: Mapping[str, Column]) -> DataFrame:
-    spec = Window.partitionBy(*group_cols) if group_cols else Window
-    frame = spec.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumns({name: F.sum(expr).over(frame) for name, expr in sums.items()})
+def _sliced(df: DataFrame, slice_by: Column) -> DataFrame:
+    return df.withColumn(_SLICE, slice_by)
 
 
-def _sliced(df: DataFrame, group_cols: list[str], order_cols: list[str], sums: Mapping[str, Column], slices: int | None) -> DataFrame:
-    keys = [F.col(c) for c in group_cols + order_cols]
-    ranged = range_partitioned(df, keys, slices)
-    values = {f"_v_{name}": expr for name, expr in sums.items()}
-    tagged = ranged.withColumns({_SLICE: F.spark_partition_id(), **values})
-
-    local = Window.partitionBy(_SLICE, *group_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_slice = Window.partitionBy(_SLICE, *group_cols)
-    with_local = tagged.withColumns(
-        {
-            **{f"_local_{name}": F.sum(f"_v_{name}").over(local) for name in sums},
-            **{f"_slice_{name}": F.sum(f"_v_{name}").over(whole_slice) for name in sums},
-        }
-    )
-    slice_totals = with_local.groupBy(_SLICE, *group_cols).agg(*[F.max(f"_slice_{name}").alias(f"_slice_{name}") for name in sums])
-    earlier_spec = Window.partitionBy(*group_cols) if group_cols else Window
-    earlier = earlier_spec.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slice_totals.select(
-        _SLICE, *group_cols, *[F.coalesce(F.sum(f"_slice_{name}").over(earlier), F.lit(0)).alias(f"_offset_{name}") for name in sums]
-    )
-    joined = with_local.join(offsets, [_SLICE, *group_cols])
-    return joined.select(
-        *df.columns,
-        *[(F.col(f"_offset_{name}") + F.col(f"_local_{name}")).alias(name) for name in sums],
-    )
+def _with_slice_values(rows: DataFrame, per_slice: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Joins one row per group and slice to all its rows; NULL groups and slices match too."""
+    keys = [*group_cols, _SLICE]
+    renamed = per_slice.withColumnsRenamed({k: f"_of_{k}" for k in keys})
+    match = [rows[k].eqNullSafe(renamed[f"_of_{k}"]) for k in keys]
+    return rows.join(renamed, match).drop(*[f"_of_{k}" for k in keys])
 
 
 def running_totals(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    order_cols: Sequence[str],
-    sums: Mapping[str, Column],
-    max_group_rows: int = MAX_GROUP_ROWS,
-    slices: int | None = None,
+    df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], sums: Mapping[str, Column], slice_by: Column
 ) -> DataFrame:
     """Adds one column per entry of ``sums``: the running sum of that
     expression over the rows of the same group up to and including this row,
     in ascending ``order_cols`` order.
 
-    Rows tied on every order column are summed in an arbitrary order among
-    themselves. Group columns must not be NULL. The size check runs one
-    aggregation job; ``slices`` sets the number of range partitions of the
-    skew-safe path (default: from the data's estimated size, at least the
-    session's shuffle partition count).
+    ``slice_by`` must never fall as the order columns rise. Rows tied on every
+    order column are summed in an arbitrary order among themselves.
     """
     group_cols, order_cols = list(group_cols), list(order_cols)
-    if largest_group(df, group_cols) <= max_group_rows:
-        return _plain(df, group_cols, order_cols, sums)
-    return _sliced(df, group_cols, order_cols, sums, slices)
+    tagged = _sliced(df, slice_by).withColumns({f"_v_{name}": expr for name, expr in sums.items()})
+    local = Window.partitionBy(*group_cols, _SLICE).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    with_local = tagged.withColumns({f"_local_{name}": F.sum(f"_v_{name}").over(local) for name in sums})
+    totals = tagged.groupBy(*group_cols, _SLICE).agg(*[F.sum(f"_v_{name}").alias(f"_total_{name}") for name in sums])
+    earlier = Window.partitionBy(*group_cols).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *group_cols, _SLICE, *[F.coalesce(F.sum(f"_total_{name}").over(earlier), F.lit(0)).alias(f"_offset_{name}") for name in sums]
+    )
+    joined = _with_slice_values(with_local, offsets, group_cols)
+    return joined.select(*df.columns, *[(F.col(f"_offset_{name}") + F.col(f"_local_{name}")).alias(name) for name in sums])
+
+
+def number_rows(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], name: str, slice_by: Column) -> DataFrame:
+    """Numbers the rows of each group 1..n in ``order_cols`` order (ties in any order)."""
+    return running_totals(df, group_cols, order_cols, {name: F.lit(1).cast("long")}, slice_by)
 
 
 def least_from_here(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    order_cols: Sequence[str],
-    value: Column,
-    name: str,
-    max_group_rows: int = MAX_GROUP_ROWS,
-    slices: int | None = None,
+    df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], value: Column, name: str, slice_by: Column
 ) -> DataFrame:
     """Adds ``name``: the least non-NULL ``value`` over this row and every later
     row of its group, in ascending ``order_cols`` order (a suffix minimum).
 
-    Like ``running_totals`` it measures the largest group first. A group too
-    large for one task is range-partitioned into slices; each slice takes its
-    local suffix minimum, and the minimum of the later slices of the same
-    group -- one row per slice and group -- is joined back.
+    Each slice is read backwards with a running minimum, so the time is linear.
     """
-    group_cols, order_cols = list(group_cols), list(order_cols)
-    if largest_group(df, group_cols) <= max_group_rows:
-        frame = Window.partitionBy(*group_cols).orderBy(*order_cols).rowsBetween(Window.currentRow, Window.unboundedFollowing)
-        return df.withColumn(name, F.min(value).over(frame))
-    ranged = range_partitioned(df, [F.col(c) for c in group_cols + order_cols], slices)
-    tagged = ranged.withColumns({_SLICE: F.spark_partition_id(), "_value": value})
-    local = Window.partitionBy(_SLICE, *group_cols).orderBy(*order_cols).rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    with_local = tagged.withColumn("_local", F.min("_value").over(local))
-    slice_least = tagged.groupBy(_SLICE, *group_cols).agg(F.min("_value").alias("_slice_least"))
-    later = Window.partitionBy(*group_cols).orderBy(_SLICE).rowsBetween(1, Window.unboundedFollowing)
-    after = slice_least.select(_SLICE, *group_cols, F.min("_slice_least").over(later).alias("_later"))
-    joined = with_local.join(after, [_SLICE, *group_cols])
-    return joined.select(*df.columns, F.least("_local", "_later").alias(name))
+    group_cols = list(group_cols)
+    tagged = _sliced(df, slice_by).withColumn("_value", value)
+    backwards = Window.partitionBy(*group_cols, _SLICE).orderBy(*[F.col(c).desc() for c in order_cols]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    with_local = tagged.withColumn("_local", F.min("_value").over(backwards))
+    least = tagged.groupBy(*group_cols, _SLICE).agg(F.min("_value").alias("_least"))
+    later = Window.partitionBy(*group_cols).orderBy(F.col(_SLICE).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    after = least.select(*group_cols, _SLICE, F.min("_least").over(later).alias("_later"))
+    return _with_slice_values(with_local, after, group_cols).select(*df.columns, F.least("_local", "_later").alias(name))
 
 
 def previous_row(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    order_cols: Sequence[str],
-    value_cols: Sequence[str],
-    name: str,
-    max_group_rows: int = MAX_GROUP_ROWS,
-    slices: int | None = None,
+    df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], value_cols: Sequence[str], name: str, slice_by: Column
 ) -> DataFrame:
     """Adds ``name``: a struct of ``value_cols`` from the previous row of the same
     group in ascending ``order_cols`` order, NULL on a group's first row (a lag).
 
-    A group too large for one task is range-partitioned into slices; each
-    slice lags locally, and a slice's first row takes the last row of the
-    nearest earlier slice holding the group (one row per slice and group).
+    A slice's first row takes the last row of the group's nearest earlier slice.
     """
-    group_cols, order_cols, value_cols = list(group_cols), list(order_cols), list(value_cols)
-    values = F.struct(*[F.col(c) for c in value_cols])
-    if largest_group(df, group_cols) <= max_group_rows:
-        return df.withColumn(name, F.lag(values).over(Window.partitionBy(*group_cols).orderBy(*order_cols)))
-    ranged = range_partitioned(df, [F.col(c) for c in group_cols + order_cols], slices)
-    tagged = ranged.withColumns({_SLICE: F.spark_partition_id(), "_values": values})
-    local = tagged.withColumn("_local", F.lag("_values").over(Window.partitionBy(_SLICE, *group_cols).orderBy(*order_cols)))
-    last_in_slice = tagged.groupBy(_SLICE, *group_cols).agg(
-        F.max_by("_values", F.struct(*[F.col(c) for c in order_cols])).alias("_last")
-    )
-    earlier = last_in_slice.select(
-        _SLICE, *group_cols, F.lag("_last").over(Window.partitionBy(*group_cols).orderBy(_SLICE)).alias("_earlier")
-    )
-    joined = local.join(earlier, [_SLICE, *group_cols])
-    return joined.select(*df.columns, F.coalesce("_local", "_earlier").alias(name))
-
-
-def number_rows(
-    df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], name: str = "row_number", max_group_rows: int = MAX_GROUP_ROWS
-) -> DataFrame:
-    """Numbers the rows of each group 1..n in ``order_cols`` order (ties in any order)."""
-    return running_totals(df, group_cols, order_cols, {name: F.lit(1).cast("long")}, max_group_rows=max_group_rows)
+    group_cols, order_cols = list(group_cols), list(order_cols)
+    tagged = _sliced(df, slice_by).withColumn("_values", F.struct(*value_cols))
+    local = tagged.withColumn("_local", F.lag("_values").over(Window.partitionBy(*group_cols, _SLICE).orderBy(*order_cols)))
+    last = tagged.groupBy(*group_cols, _SLICE).agg(F.max_by("_values", F.struct(*order_cols)).alias("_last"))
+    earlier = last.select(*group_cols, _SLICE, F.lag("_last").over(Window.partitionBy(*group_cols).orderBy(_SLICE)).alias("_earlier"))
+    return _with_slice_values(local, earlier, group_cols).select(*df.columns, F.coalesce("_local", "_earlier").alias(name))
 
 
 def exact_quantiles(
-    df: DataFrame, columns: str | Sequence[str], probabilities: Sequence[float], max_group_rows: int = MAX_GROUP_ROWS
+    df: DataFrame, columns: str | Sequence[str], probabilities: Sequence[float]
 ) -> dict[str, list[float | None]] | list[float | None]:
     """Exact quantiles of the non-NULL values of one or more columns,
     interpolated linearly between the two nearest ranks (SQL ``percentile``).
 
-    All columns are ranked in one pass (values are unpivoted to one column
-    with the column name as group); only the rows at the needed ranks -- two
-    per probability and column -- reach the driver. Returns a list for one
-    column name, else a dict of lists.
+    Equal values are counted first, so a frequent value is one row. All columns
+    are ranked in one pass (values are unpivoted to one column with the column
+    name as group); only the values at the needed ranks -- two per probability
+    and column -- reach the driver. Returns a list for one column name, else a
+    dict of lists.
     """
     single = isinstance(columns, str)
     names = [columns] if single else list(columns)
     long = df.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("v")) for c in names])).alias("x")
     ).select("x.*").filter(F.col("v").isNotNull())
-    sizes = {r["measure"]: r["count"] for r in long.groupBy("measure").count().collect()}
-    plans = {}
+    counted = long.groupBy("measure", "v").agg(F.count(F.lit(1)).alias("n"))
+    spans = {r["measure"]: r for r in counted.groupBy("measure").agg(F.sum("n").alias("n"), F.min("v").alias("low"), F.max("v").alias("high")).collect()}
+    plans, wanted, slice_by = {}, F.lit(False), F.lit(0.0)
     for c in names:
-        n = sizes.get(c, 0)
+        n = spans[c]["n"] if c in spans else 0
         plans[c] = [(math.floor(p * (n - 1)), math.ceil(p * (n - 1)), p * (n - 1) - math.floor(p * (n - 1))) for p in probabilities] if n else []
-    wanted = F.lit(False)
-    for c, plan in plans.items():
-        ranks = sorted({r + 1 for lo, hi, _ in plan for r in (lo, hi)})
-        if ranks:
-            wanted = wanted | ((F.col("measure") == c) & F.col("rank").isin(ranks))
-    big = max(sizes.values(), default=0) > max_group_rows
-    rank = {"rank": F.lit(1).cast("long")}
-    ranked = _sliced(long, ["measure"], ["v"], rank, None) if big else _plain(long, ["measure"], ["v"], rank)
-    picked = {(r["measure"], r["rank"] - 1): r["v"] for r in ranked.filter(wanted).collect()}
+        for rank in {r + 1 for lo, hi, _ in plans[c] for r in (lo, hi)}:
+            wanted = wanted | ((F.col("measure") == c) & (F.col("upto") >= rank) & (F.col("upto") - F.col("n") < rank))
+        if n and math.isfinite(width := spans[c]["high"] - spans[c]["low"]) and width > 0:
+            slice_by = F.when(F.col("measure") == c, F.floor((F.col("v") - spans[c]["low"]) / width * VALUE_SLICES).cast("double")).otherwise(slice_by)
+    ranked = running_totals(counted, ["measure"], ["v"], {"upto": F.col("n")}, slice_by)
+    picked = [(r["measure"], r["upto"] - r["n"], r["upto"], r["v"]) for r in ranked.filter(wanted).collect()]
+
+    def at(column: str, rank: int) -> float:
+        return next(v for measure, before, upto, v in picked if measure == column and before <= rank < upto)
+
     result = {}
     for c, plan in plans.items():
         values = []
         for lo, hi, frac in plan:
-            a, b = picked[(c, lo)], picked[(c, hi)]
+            a, b = at(c, lo), at(c, hi)
             values.append(float(a) if frac == 0 or a == b else float(a) + frac * (float(b) - float(a)))
         result[c] = values if plan else [None for _ in probabilities]
     return result[columns] if single else result

@@ -130,7 +130,7 @@ def cart_abandonment(silver: DataFrame, window_hours: int = 24) -> DataFrame:
     # Carts sort before purchases of the same second, so those purchases follow them.
     with_next = least_from_here(
         steps, ["user_id", "product_id"], ["event_time", "_purchase"],
-        F.when(F.col("_purchase") == 1, F.col("event_time")), "next_purchase",
+        F.when(F.col("_purchase") == 1, F.col("event_time")), "next_purchase", utc_day("event_time"),
     )
     carts = with_next.filter(F.col("_purchase") == 0)
     deadline = F.col("event_time") + F.expr(f"INTERVAL {int(window_hours)} HOURS")

@@ -77,7 +77,7 @@ CLUSTER_KEYS = {
     "daily_engagement": ("date",),
     "cohort_retention": ("cohort_month", "cohort_category", "cohort_brand", "activity_month"),
     "purchase_history": ("purchase_date", "purchase_event_time"),
-    "basket_pair_counts": ("analysis_date", "item_type"),
+    "basket_pair_counts": ("analysis_date", "item_type", "item_a_value", "item_b_value"),
 }
 
 

@@ -69,6 +69,7 @@ def read_event_csv(
         spark.read.schema(_TEXT_SCHEMA)
         .option("header", True)
         .option("mode", "PERMISSIVE")
+        .option("escape", '"')
         .option("enforceSchema", True)
         .csv(list(paths) if not isinstance(paths, str) else paths)
     )
@@ -84,7 +85,7 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 def _fields(line: Column) -> Column:
-    return F.from_csv(line, _TEXT_SCHEMA, {"mode": "PERMISSIVE"})
+    return F.from_csv(line, _TEXT_SCHEMA, {"mode": "PERMISSIVE", "escape": '"'})
 
 
 def parse_event_lines(lines: DataFrame, allowed: Sequence[str] = SHOP_EVENT_TYPES) -> DataFrame:

@@ -41,7 +41,7 @@ def landed_csv_files(spark: SparkSession, landing: str, max_files_per_trigger: i
     Each file's header line is skipped, fields bind by position and are typed
     as the batch CSV reader types them, and ``source_file`` is the file's name.
     """
-    reader = spark.readStream.schema(struct_of(CSV_TEXT_DDL)).option("header", True).option("mode", "PERMISSIVE")
+    reader = spark.readStream.schema(struct_of(CSV_TEXT_DDL)).option("header", True).option("mode", "PERMISSIVE").option("escape", '"')
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     text = reader.csv(landing)

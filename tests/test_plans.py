@@ -111,3 +111,23 @@ def test_refresh_layers_straight_from_csv_files(spark, deliveries):
     events = read_event_csv(spark, [f"{root}/landing/{name}" for name in FILES], with_file=True)
     counts = {r["table_name"]: r["row_count"] for r in layers.refresh_layers(events, root + "/warehouse").collect()}
     assert counts["bronze"] == 12 and counts["silver"] == 11
+
+
+def test_gold_job_replaces_one_stored_table(spark, sf0001):
+    from shoplens.jobs import gold
+    from shoplens.plans.layers import layer_locations
+    from shoplens.session import checkpoint_root
+
+    where = layer_locations(f"{checkpoint_root(spark)}/warehouse")
+    first = gold.product_performance(spark, sf0001).count()
+    assert gold.product_performance(spark, sf0001).count() == first == spark.read.parquet(where["product_performance"]).count()
+
+
+def test_pairs_of_one_day_spread_over_files(spark):
+    from shoplens.plans.tables import write_clustered
+    from shoplens.schemas import CLUSTER_KEYS
+
+    pairs = spark.range(10_000).selectExpr("date'2024-01-01' analysis_date", "'product_id' item_type", "string(id % 100) item_a_value", "string(id) item_b_value")
+    location = scratch_dir() + "/pairs"
+    write_clustered(pairs, location, CLUSTER_KEYS["basket_pair_counts"], partitions=8)
+    assert len(spark.read.parquet(location).inputFiles()) == 8

@@ -5,12 +5,14 @@ import math
 
 import pytest
 from conftest import events_frame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shoplens.jobs.inputs import export_bronze
 from shoplens.jobs.inputs import silver as read_silver
 from shoplens.operators import baskets, cohorts, engagement, performance, purchases
 from shoplens.operators.clean import clean_events, to_bronze
+from shoplens.operators.monitoring import auc_by_group
 from shoplens.operators.ordering import exact_quantiles, least_from_here, number_rows, previous_row, running_totals
 
 
@@ -94,23 +96,54 @@ def test_ansi_mode_does_not_change_export_bronze(spark, sf0001):
     assert sorted(map(tuple, before), key=str) == sorted(map(tuple, after), key=str)
 
 
-def test_skew_safe_running_totals_match_plain_window(spark):
-    # One group holds most rows, as a crawler account does.
-    df = spark.range(5000).select(
-        F.when(F.col("id") % 10 < 8, F.lit("hot")).otherwise((F.col("id") % 7).cast("string")).alias("g"),
-        (F.col("id") * 7919 % 5000).alias("o"),
+@pytest.fixture(scope="module")
+def hot_rows(spark):
+    """400,000 rows: one group has most of them, one group is NULL, and a column beside the keys is carried along."""
+    return spark.range(400_000).select(
+        F.when(F.col("id") % 10 < 8, "hot").when(F.col("id") % 10 == 9, (F.col("id") % 7).cast("string")).alias("g"),
+        (F.col("id") * 7919 % 400_000).alias("o"),
         (F.col("id") % 5).alias("v"),
+        F.concat(F.lit("carried "), F.col("id")).alias("carried"),
     )
-    plain = running_totals(df, ["g"], ["o"], {"s": F.col("v")}, max_group_rows=10**9)
-    sliced = running_totals(df, ["g"], ["o"], {"s": F.col("v")}, max_group_rows=10, slices=6)
-    assert plain.exceptAll(sliced).count() == 0 and sliced.count() == 5000
-    numbered = number_rows(df, ["g"], ["o"], "n", max_group_rows=10)
-    assert numbered.groupBy("g").agg((F.max("n") == F.count(F.lit(1))).alias("ok")).filter(~F.col("ok")).count() == 0
+
+
+def _by_slice():
+    return F.floor(F.col("o") / 1000)
+
+
+def _same_rows(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_running_totals_match_a_plain_window(hot_rows):
+    frame = Window.partitionBy("g").orderBy("o").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    assert _same_rows(running_totals(hot_rows, ["g"], ["o"], {"s": F.col("v")}, _by_slice()), hot_rows.withColumn("s", F.sum("v").over(frame)))
+    numbered = number_rows(hot_rows, ["g"], ["o"], "n", _by_slice())
+    assert _same_rows(numbered, hot_rows.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy("o")).cast("long")))
+
+
+def test_suffix_minimum_and_previous_row_match_a_plain_window(hot_rows):
+    value = F.when(F.col("o") % 3 == 0, F.col("o") * 31 % 1009)
+    backwards = Window.partitionBy("g").orderBy(F.desc("o")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    assert _same_rows(least_from_here(hot_rows, ["g"], ["o"], value, "m", _by_slice()), hot_rows.withColumn("m", F.min(value).over(backwards)))
+    lagged = hot_rows.withColumn("p", F.lag(F.struct("v", "o")).over(Window.partitionBy("g").orderBy("o")))
+    assert _same_rows(previous_row(hot_rows, ["g"], ["o"], ["v", "o"], "p", _by_slice()), lagged)
+
+
+def test_auc_of_many_distinct_scores(spark):
+    # Scores without ties: the area is the share of (positive, negative) pairs in the right order.
+    df = spark.range(300_000).select(F.lit(None).cast("string").alias("g"), (F.col("id") / 300_000).alias("score"), (F.xxhash64("id") % 2 == 0).cast("int").alias("label"))
+    rows = df.orderBy("score").toPandas()
+    wins = (rows["label"] * (1 - rows["label"]).cumsum()).sum()
+    positives = rows["label"].sum()
+    assert auc_by_group(df, ["g"], "score", "label").first()["auc"] == pytest.approx(wins / (positives * (len(rows) - positives)), abs=1e-12)
 
 
 def test_exact_quantiles_interpolate(spark):
     df = spark.createDataFrame([(float(v),) for v in (1, 2, 3, 4, 10)] + [(None,)], "x double")
     assert exact_quantiles(df, "x", [0.0, 0.5, 0.9, 1.0]) == [1.0, 3.0, pytest.approx(7.6), 10.0]
+    ties = spark.createDataFrame([(1.0,)] * 5 + [(2.0,)], "x double")
+    assert exact_quantiles(ties, "x", [0.0, 0.8, 0.9, 1.0]) == [1.0, 1.0, pytest.approx(1.5), 2.0]
 
 
 def test_large_baskets_take_the_grid_path_with_equal_results(silver):
@@ -143,29 +176,3 @@ def test_inferred_sessions_do_not_depend_on_slicing(spark, silver):
     one = engagement.inferred_sessions(silver, slices=1)
     many = engagement.inferred_sessions(silver, slices=13)
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
-
-
-def test_suffix_minimum_is_the_same_sliced_or_plain(spark):
-    # One group holds most rows; values are present on every third row only.
-    df = spark.range(3000).select(
-        F.when(F.col("id") % 10 < 7, F.lit("hot")).otherwise((F.col("id") % 5).cast("string")).alias("g"),
-        (F.col("id") * 7919 % 3000).alias("o"),
-        F.when(F.col("id") % 3 == 0, F.col("id") % 101).alias("v"),
-    )
-    plain = least_from_here(df, ["g"], ["o"], F.col("v"), "m", max_group_rows=10**9)
-    sliced = least_from_here(df, ["g"], ["o"], F.col("v"), "m", max_group_rows=10, slices=7)
-    assert plain.exceptAll(sliced).count() == 0 and sliced.count() == 3000
-
-
-def test_previous_row_is_the_same_sliced_or_plain(spark):
-    # One group holds most rows; orders are unique within a group.
-    df = spark.range(3000).select(
-        F.when(F.col("id") % 10 < 7, F.lit("hot")).otherwise((F.col("id") % 5).cast("string")).alias("g"),
-        F.col("id").alias("o"),
-        F.when(F.col("id") % 4 > 0, (F.col("id") * 31 % 17).cast("string")).alias("v"),
-    )
-    plain = previous_row(df, ["g"], ["o"], ["v", "o"], "p", max_group_rows=10**9)
-    sliced = previous_row(df, ["g"], ["o"], ["v", "o"], "p", max_group_rows=10, slices=7)
-    assert plain.exceptAll(sliced).count() == 0 and sliced.count() == 3000
-    # Four groups ('hot', '2', '3', '4'), so four first rows without a previous one.
-    assert plain.filter(F.col("p").isNull()).count() == 4

@@ -76,7 +76,7 @@ def line_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every shingle's hash, the border of each line among them, and the border of each text among the lines.
 
     A shingle starts at each word and, beyond a word's first 12 bytes, at each further character,
-    so that every byte counts, in scripts without blanks too. Shingles end with their line.
+    so that every byte counts, in scripts without blanks too. Shingles end with the last word of their line.
     """
     lower = pc.ascii_lower(pc.fill_null(texts, "").cast(pa.string()))
     lower = pa.concat_arrays([lower])
@@ -86,10 +86,11 @@ def line_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     feeds = np.flatnonzero(raw == 10)
     begins = np.sort(np.concatenate([ends[:-1], feeds + 1]), kind="stable")
     of_text = np.searchsorted(feeds, ends) + np.arange(len(ends))  # one line more than line feeds in each text
-    finish = np.concatenate([begins[1:], [len(raw)]])
 
     at = np.arange(len(raw), dtype=np.int32)
     blank = _BLANK[raw]
+    filled = np.flatnonzero(~blank)
+    finish = np.concatenate([[0], filled + 1])[np.searchsorted(filled, np.concatenate([begins[1:], [len(raw)]]))]
     fresh = np.ones(len(raw), bool)
     fresh[1:] = blank[:-1]
     fresh[begins[begins < len(raw)]] = True

@@ -155,7 +155,7 @@ class Texts:
 def _log_odds(counts: list[np.ndarray], sizes: list[int]) -> np.ndarray:
     """How much likelier a toxic document has each word or piece, shrunk where few documents have it."""
     clean, toxic = counts
-    share = sizes[1] / max(1, sizes[0] + sizes[1])
+    share = (sizes[1] + 1) / (sizes[0] + sizes[1] + 2)
     odds = np.log((toxic + 3 * share) / max(1, sizes[1])) - np.log((clean + 3 * (1 - share)) / max(1, sizes[0]))
     return np.where(clean + toxic > 0, odds, 0.0)
 

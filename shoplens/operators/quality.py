@@ -14,9 +14,9 @@ FILE_MONTH_PATTERN = r"events-(\d{4}-\d{2})-"
 
 
 def file_month_start(source_file: str = "source_file") -> F.Column:
-    """First instant (UTC) of the month named in a monthly file's name."""
+    """First instant (UTC) of the month named in a monthly file's name; NULL if it names none."""
     month = F.regexp_extract(F.col(source_file), FILE_MONTH_PATTERN, 1)
-    return F.to_timestamp(F.concat(month, F.lit("-01 00:00:00Z")), "yyyy-MM-dd HH:mm:ssX")
+    return F.try_to_timestamp(F.concat(month, F.lit("-01 00:00:00Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
 
 
 def late_arrivals(events: DataFrame) -> DataFrame:

@@ -7,11 +7,13 @@ co-located by the table's keys so filtered reads can skip files.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.operators.clean import enforce_not_null
 from shoplens.schemas import column_names, struct_of
 from shoplens.session import range_partitioned
 
@@ -79,14 +81,6 @@ def write_clustered(df: DataFrame, location: str, keys: Sequence[str], mode: str
     laid_out.write.mode(mode).parquet(location)
 
 
-def assert_no_nulls(df: DataFrame, columns: Sequence[str]) -> None:
-    """Raises before a write when a required column holds a NULL."""
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns]).first()
-    bad = {c: counts[c] for c in columns if counts[c]}
-    if bad:
-        raise ValueError(f"NULLs in required columns: {bad}")
-
-
 def overwrite_table(
     df: DataFrame,
     location: str,
@@ -97,18 +91,30 @@ def overwrite_table(
 ) -> None:
     """Replaces a table with ``df`` cast to the declared types.
 
-    Validation runs before anything is replaced: required columns are checked
-    for NULLs, and a table that the same plan reads is never overwritten.
+    The rows go to a staging folder beside the table first, where a NULL in a
+    required column fails the write, and their files move into the table's place
+    once all are there. A run that fails before that leaves the old table as it
+    was. A table that the same plan reads is never overwritten.
     """
     if location.rstrip("/") in {r.rstrip("/") for r in reads}:
         raise ValueError(f"refusing to overwrite {location}: the same job reads it")
-    typed = conform(df, ddl)
-    if required:
-        assert_no_nulls(typed, required)
-    if cluster_keys:
-        write_clustered(typed, location, cluster_keys)
-    else:
-        typed.write.mode("overwrite").parquet(location)
+    spark = df.sparkSession
+    typed = enforce_not_null(conform(df, ddl), required)
+    staging = f"{location.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+    staged, fs = _fs_path(spark, staging)
+    try:
+        if cluster_keys:
+            write_clustered(typed, staging, cluster_keys)
+        else:
+            typed.write.parquet(staging)
+        reset_table(spark, location, ddl)
+        target, _ = _fs_path(spark, location)
+        for status in fs.listStatus(staged):
+            file = status.getPath()
+            if file.getName().startswith("part-") and not fs.rename(file, target):
+                raise OSError(f"could not move {file} to {location}")
+    finally:
+        fs.delete(staged, True)
 
 
 def read_typed(spark: SparkSession, location: str, ddl: str) -> DataFrame:

@@ -9,13 +9,15 @@ therefore updates its own day. Storage and recomputation are keyed by the
 batch id, which Spark keeps stable when it re-runs an unfinished batch after
 a restart, so a re-run replaces what the failed attempt wrote.
 
-Repeated deliveries are dropped with Spark's own streaming de-duplication,
-whose state is bounded by an event-time watermark.
+Repeated deliveries are dropped against the stored rows of the same days, so
+no copy and no first delivery is ever too late, and the stream keeps no state.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,8 +41,6 @@ from shoplens.streaming.ingest import CATCH_UP
 
 HOURLY_COUNTS_DDL = "hour timestamp, event_type string, events bigint, users bigint"
 EVENT_STORE_DDL = SHOP_EVENTS_DDL + f", {DAY_COLUMN} date, {DELIVERY_COLUMN} string"
-# Default lateness the de-duplication state covers.
-DEDUP_LATENESS = "62 days"
 
 
 def _batch_name(batch_id: int) -> str:
@@ -122,25 +122,30 @@ def dedup_stream(
     output: str,
     checkpoint: str,
     columns: Sequence[str] = SHOP_EVENT_COLUMNS,
-    lateness: str = DEDUP_LATENESS,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Writes each distinct event row once, whenever its copies arrive.
-
-    Rows are equal when all ``columns`` are equal (NULL equals NULL). The
-    de-duplication state for an event time is dropped once the watermark --
-    the latest event time seen minus ``lateness`` -- passes it, so a copy
-    must arrive within ``lateness`` of the newest event seen. Rows without an
-    event time have no watermark position; they are de-duplicated by a second
-    operator whose state holds only those rows.
+    """Writes each distinct event row once, however late it or its copies arrive.
+
+    Rows are equal when all ``columns``, ``event_time`` among them, are equal (NULL equals NULL, NaN equals
+    NaN). ``output`` is partitioned by (date, delivery). Each batch is compared with the stored
+    rows of its own days only; rows without an event time count as one more day.
     """
     cols = list(columns)
-    # NaN prices compare equal: one canonical NaN before rows are compared.
-    canonical = events.withColumn("price", F.when(F.isnan("price"), F.lit(float("nan"))).otherwise(F.col("price")))
-    timed = canonical.filter(F.col("event_time").isNotNull()).withWatermark("event_time", lateness).dropDuplicates(cols)
-    untimed = canonical.filter(F.col("event_time").isNull()).dropDuplicates(cols)
-    writer = timed.select(*cols).unionByName(untimed.select(*cols)).writeStream.format("parquet")
-    return writer.outputMode("append").option("checkpointLocation", checkpoint).trigger(**(trigger or CATCH_UP)).start(output)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        spark, delivery = batch.sparkSession, _batch_name(batch_id)
+        rows = batch.select(*cols).distinct().withColumns({DAY_COLUMN: utc_day("event_time"), DELIVERY_COLUMN: F.lit(delivery)})
+        if path_exists(spark, output):
+            # One row per calendar day.
+            days = [r[DAY_COLUMN] for r in rows.select(DAY_COLUMN).distinct().collect() if r[DAY_COLUMN]]
+            stored = spark.read.schema(rows.schema).parquet(output).filter(F.col(DAY_COLUMN).isNull() | F.col(DAY_COLUMN).isin(days))
+            earlier = stored.filter(F.col(DELIVERY_COLUMN) != delivery).select(*[F.col(c).alias(f"stored_{c}") for c in cols])
+            same = [F.col(c).eqNullSafe(F.col(f"stored_{c}")) for c in cols]
+            rows = rows.join(earlier, reduce(and_, same), "left_anti")
+        replace_partitions(rows, output, (DAY_COLUMN, DELIVERY_COLUMN))
+
+    writer = events.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or CATCH_UP)).start()
 
 
 def daily_engagement_stream(

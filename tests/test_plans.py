@@ -1,5 +1,7 @@
 """Table writes: whole-layer refresh, restartable loads, incremental merge and write guards."""
 
+import os
+
 import pytest
 from conftest import GOLDEN_ROWS, events_frame, scratch_dir
 from pyspark.sql import functions as F
@@ -54,9 +56,24 @@ def test_overwrite_refuses_a_table_the_job_reads(spark, deliveries):
 
 
 def test_overwrite_validates_required_columns_before_writing(spark):
-    rows = events_frame(spark, [("2024-01-01 00:00:00", "view", None, None, None, None, 1.0, "1", "s")])
-    with pytest.raises(ValueError):
-        overwrite_table(to_bronze(rows), scratch_dir() + "/bronze", BRONZE_DDL, required=("product_id",))
+    good = ("2024-01-01 00:00:00", "view", "p1", None, None, None, 1.0, "1", "s")
+    rows = events_frame(spark, [good, ("2024-01-01 00:00:00", "view", None, None, None, None, 1.0, "1", "s")])
+    root = scratch_dir()
+    overwrite_table(to_bronze(events_frame(spark, [good])), root + "/bronze", BRONZE_DDL, required=("product_id",))
+    with pytest.raises(Exception, match="NULL in required column product_id"):
+        overwrite_table(to_bronze(rows), root + "/bronze", BRONZE_DDL, required=("product_id",))
+    # The failed write leaves the old table as it was, and nothing beside it.
+    assert read_typed(spark, root + "/bronze", BRONZE_DDL).count() == 1 and os.listdir(root) == ["bronze"]
+
+
+def test_layers_are_named_in_the_catalog(spark, deliveries):
+    for _ in range(2):  # a rebuild in another place takes over the names
+        warehouse = scratch_dir()
+        counts = {r["table_name"]: r["row_count"] for r in layers.refresh_layers(deliveries, warehouse).collect()}
+        assert len(layers.register_layers(spark, warehouse, prefix="shop_")) == 7
+    assert spark.table("shop_bronze.events").count() == counts["bronze"]
+    assert spark.table("shop_silver.events").count() == counts["silver"]
+    assert _same(spark.table("shop_gold.daily_engagement"), spark.read.parquet(layers.layer_locations(warehouse)["daily_engagement"]))
 
 
 def test_restartable_load_loads_each_file_once(spark, deliveries):

@@ -123,6 +123,15 @@ def test_dedup_stream_counts_null_and_nan_copies_once(spark, frames, everything)
     assert events_only.count() == everything.select(*cols).dropDuplicates().count() == everything.count() - 3
 
 
+def test_dedup_stream_keeps_a_first_delivery_that_is_months_late(spark):
+    # Made-up deliveries: the second brings a row 90 days older than all before, the third brings it again.
+    new, old = (("2024-05-01 10:00:00", "view", "p1"), ("2024-02-01 10:00:00", "view", "p2"))
+    frames = [events_frame(spark, [(*row, None, None, None, 1.0, "1", "s") for row in rows]) for rows in ([new], [old], [old, new])]
+    root = scratch_dir()
+    _land_and_run(frames, root + "/landing", lambda: rollups.dedup_stream(_stream(spark, root + "/landing"), root + "/out", root + "/cp"))
+    assert sorted(r["product_id"] for r in spark.read.parquet(root + "/out").collect()) == ["p1", "p2"]
+
+
 def test_daily_engagement_stream_tracks_moved_first_days(spark, frames, everything):
     root = scratch_dir()
     landing = root + "/landing"

@@ -6,19 +6,17 @@ items, per item type, are its distinct non-NULL product ids, top-level
 categories or brands.
 
 Pair counting works on item sets, not on a self-join: each transaction's
-item set is collected (bounded by the checkout's size) and exploded twice.
-Each item's own daily transaction count is joined to the items before the
-explode, once per item, instead of joining the much larger pair table twice;
-adaptive execution splits that join if one product is very popular.
-
-A transaction is not always a checkout: where the session key is coarse (the
-export's session is a whole data stream) one "basket" can hold a large share
-of all items, and its pairs -- quadratic in its size -- must not be built in
-one task. The largest item set is therefore measured first; sets above
-``max_set_size`` get their pairs from a salted grid join instead, where item
-x goes to row hash(x) mod k of a k x k grid and is copied across the other
-axis, so each pair is produced exactly once and each grid cell holds about
-``max_set_size`` items a side.
+item set is collected and exploded twice. Each item's own daily transaction
+count is joined to the items before the explode, once per item, instead of
+joining the much larger pair table twice; adaptive execution splits that join
+if one product is very popular. A pair is counted once, in code point order,
+and turned round only after counting.
+
+A transaction is not always a checkout: where the session key is coarse (a
+whole data stream) one "basket" can hold a large share of all items, and its
+pairs -- quadratic in its size -- must not be built in one task. Items are
+therefore dealt into blocks of about ``block_items``, and each pair of blocks
+is a group of its own. A checkout is simply a set with one block.
 """
 
 from __future__ import annotations
@@ -32,8 +30,8 @@ from shoplens.functions.columns import money_sum, period_start, utc_day
 from shoplens.operators.cohorts import purchases
 
 TRANSACTION_KEYS = ("user_session", "event_time")
-# Largest item set whose pairs one task builds from a collected array.
-MAX_SET_SIZE = 2000
+# Items of one set that a block holds, about; a group pairs the items of two blocks.
+BLOCK_ITEMS = 2000
 # Item types and the silver column each one reads.
 ITEM_TYPES = {"product_id": "product_id", "category": "category_L1", "brand": "brand"}
 
@@ -82,7 +80,7 @@ def basket_pair_counts(
     silver: DataFrame,
     item_types: Sequence[str] = tuple(ITEM_TYPES),
     pairs: str = "ordered",
-    max_set_size: int = MAX_SET_SIZE,
+    block_items: int = BLOCK_ITEMS,
 ) -> DataFrame:
     """Per day and item type, every pair (A, B) bought together at least once.
 
@@ -92,59 +90,52 @@ def basket_pair_counts(
     """
     if pairs not in ("ordered", "unordered"):
         raise ValueError("pairs must be 'ordered' or 'unordered'")
+    set_keys = [*TRANSACTION_KEYS, "analysis_date", "item_type"]
     items = basket_items(silver, item_types)
-    counted = items.join(_item_counts(items), ["analysis_date", "item_type", "item_value"]).select(
-        *TRANSACTION_KEYS, "analysis_date", "item_type", F.col("item_value").alias("v"), F.col("transactions").alias("n")
+    # Only sets of more than one block need their size; they are few, so this join is mostly a broadcast one.
+    blocks = items.groupBy(*set_keys).agg(F.ceil(F.count(F.lit(1)) / block_items).alias("blocks")).filter(F.col("blocks") > 1)
+    counted = items.join(blocks, set_keys, "left").join(_item_counts(items), ["analysis_date", "item_type", "item_value"])
+    counts = (
+        _pairs(counted.withColumn("blocks", F.coalesce("blocks", F.lit(1))), set_keys)
+        .groupBy("analysis_date", "item_type", F.col("a.v").alias("a"), F.col("b.v").alias("b"))
+        .agg(F.count(F.lit(1)).alias("both"), F.max("a.n").alias("n_a"), F.max("b.n").alias("n_b"))
     )
-    set_keys = [*TRANSACTION_KEYS, "analysis_date", "item_type"]
-    if _largest_transaction(silver) <= max_set_size:
-        # No item set can hold more items than its transaction has rows.
-        ab = _pairs_from_sets(counted, set_keys)
-    else:
-        sizes = items.groupBy(*set_keys).agg(F.count(F.lit(1)).alias("size"))
-        sized = counted.join(sizes, set_keys)
-        small = sized.filter(F.col("size") <= max_set_size).drop("size")
-        large = sized.filter(F.col("size") > max_set_size)
-        ab = _pairs_from_sets(small, set_keys).unionByName(_pairs_from_grid(large, set_keys, max_set_size))
     if pairs == "unordered":
-        ab = ab.filter(F.col("a.v") < F.col("b.v"))
-    return ab.groupBy(
-        "analysis_date", "item_type", F.col("a.v").alias("item_a_value"), F.col("b.v").alias("item_b_value")
-    ).agg(
-        F.count(F.lit(1)).alias("count_a_and_b"),
-        F.max("a.n").alias("count_a"),
-        F.max("b.n").alias("count_b"),
+        found = counts.filter(F.col("a") < F.col("b"))
+    else:
+        forth = F.struct("a", "b", "n_a", "n_b")
+        back = F.struct(F.col("b").alias("a"), F.col("a").alias("b"), F.col("n_b").alias("n_a"), F.col("n_a").alias("n_b"))
+        ways = F.when(F.col("a") == F.col("b"), F.array(forth)).otherwise(F.array(forth, back))
+        found = counts.select("analysis_date", "item_type", "both", F.explode(ways).alias("p")).select("analysis_date", "item_type", "both", "p.*")
+    return found.select(
+        "analysis_date",
+        "item_type",
+        F.col("a").alias("item_a_value"),
+        F.col("b").alias("item_b_value"),
+        F.col("both").alias("count_a_and_b"),
+        F.col("n_a").alias("count_a"),
+        F.col("n_b").alias("count_b"),
     )
 
 
-def _largest_transaction(silver: DataFrame) -> int:
-    """Purchase rows of the largest transaction: an upper bound of any of its item sets."""
-    rows = purchases(silver).groupBy(*TRANSACTION_KEYS).agg(F.count(F.lit(1)).alias("rows"))
-    return rows.agg(F.max("rows")).first()[0] or 0
-
-
-def _pairs_from_sets(counted: DataFrame, set_keys: list[str]) -> DataFrame:
-    """Ordered pairs of each item set, by collecting the set and exploding it twice."""
-    sets = counted.groupBy(*set_keys).agg(F.collect_list(F.struct("v", "n")).alias("items"))
-    a = sets.select("analysis_date", "item_type", F.explode("items").alias("a"), "items")
-    return a.select("analysis_date", "item_type", "a", F.explode("items").alias("b"))
+def _pairs(counted: DataFrame, set_keys: list[str]) -> DataFrame:
+    """The pairs a.v <= b.v of each item set, each of them once per set.
 
-
-def _pairs_from_grid(sized: DataFrame, set_keys: list[str], max_set_size: int) -> DataFrame:
-    """Ordered pairs of large item sets, spread over a k x k grid of tasks per set."""
-    k = F.ceil(F.col("size") / F.lit(max_set_size)).cast("int")
-
-    def cell(axis: str):
-        # The item's own grid line on this axis.
-        return F.pmod(F.xxhash64("v"), k).cast("int").alias(axis)
-
-    def copies(axis: str):
-        # One copy of the item per grid line of this axis.
-        return F.explode(F.sequence(F.lit(0), k - 1)).alias(axis)
-
-    left = sized.select(*set_keys, F.struct("v", "n").alias("a"), cell("row"), copies("col"))
-    right = sized.select(*set_keys, F.struct("v", "n").alias("b"), copies("row"), cell("col"))
-    return left.join(right, [*set_keys, "row", "col"]).select("analysis_date", "item_type", "a", "b")
+    An item goes to every group that pairs its own block with another one or with itself.
+    """
+    own = F.pmod(F.xxhash64("item_value"), F.col("blocks"))
+    groups = F.transform(
+        F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j"))
+    )
+    dealt = counted.select(
+        *set_keys, F.struct(F.col("item_value").alias("v"), F.col("transactions").alias("n"), own.alias("block")).alias("item"), F.explode(groups).alias("grp")
+    )
+    # Spread by group, as all groups of a large set would otherwise meet in the task of its keys.
+    sets = dealt.repartition(*set_keys, "grp").groupBy(*set_keys, "grp").agg(F.collect_list("item").alias("items"))
+    a = sets.select("analysis_date", "item_type", "grp", F.explode("items").alias("a"), "items")
+    ab = a.select("analysis_date", "item_type", "grp", "a", F.explode("items").alias("b"))
+    across = (F.col("grp.i") == F.col("grp.j")) | (F.col("a.block") != F.col("b.block"))
+    return ab.filter((F.col("a.v") <= F.col("b.v")) & across)
 
 
 def transactions(silver: DataFrame) -> DataFrame:

@@ -6,13 +6,16 @@ import pytest
 from shoplens.jobs import baskets, gold, ingest, trends
 from shoplens.jobs.inputs import silver
 from shoplens.operators import baskets as basket_ops
+from shoplens.plans.layers import GOLD_TABLES
+
+
+def computed(name):
+    """A gold table as it is computed from the events; the job of that name reads back what it has stored."""
+    return lambda spark, data_dir: GOLD_TABLES[name][0](silver(spark, data_dir))
+
 
 CORE = {
-    "product_performance": gold.product_performance,
-    "daily_engagement": gold.daily_engagement,
-    "cohort_retention": gold.cohort_retention,
-    "purchase_history": gold.purchase_history,
-    "basket_pair_counts": baskets.basket_pair_counts,
+    **{name: computed(name) for name in GOLD_TABLES},
     "association_rules": baskets.association_rules,
     "top_products_daily": gold.top_products_daily,
     "sales_trend": trends.sales_trend,
@@ -34,14 +37,14 @@ def test_no_cartesian_python_or_single_partition(spark, sf0001, name):
 
 
 def test_event_type_filter_reaches_the_scan(spark, sf0001):
-    plan = plan_of(gold.product_performance(spark, sf0001))
+    plan = plan_of(CORE["product_performance"](spark, sf0001))
     pushed = next(line for line in plan.splitlines() if line.startswith("PushedFilters"))
     assert "In(event_type, [cart,purchase,remove_from_cart,view])" in pushed
     assert "IsNotNull(user_session)" in pushed
 
 
 def test_purchase_history_reads_only_needed_columns(spark, sf0001):
-    plan = plan_of(gold.purchase_history(spark, sf0001))
+    plan = plan_of(CORE["purchase_history"](spark, sf0001))
     schema = next(line for line in plan.splitlines() if line.startswith("ReadSchema"))
     for unused in ("category_id", "category_code", "source_file", "brand"):
         assert unused not in schema
@@ -55,22 +58,23 @@ def test_export_scan_prunes_the_shard_range_and_unread_fields(spark, sf0001):
     assert "event_params" not in schema
 
 
-def scans_in(plan: str) -> int:
-    """Scan nodes in a formatted plan (each has one numbered detail entry)."""
-    return sum(1 for line in plan.splitlines() if line.startswith("(") and ") Scan parquet" in line)
+def scans_run(df) -> int:
+    """Scans that running ``df`` takes, with shuffles that several steps share counted once."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().executedPlan().toString().count("FileScan parquet")
+
+
+# Numbering reads purchases for the rows and for their slices' totals; pairs read them for baskets and item counts.
+SCANS = {"purchase_history": 2, "basket_pair_counts": 2}
 
 
-@pytest.mark.parametrize(
-    "name, scans",
-    [("product_performance", 1), ("daily_engagement", 1), ("cohort_retention", 1), ("purchase_history", 1), ("basket_pair_counts", 2)],
-)
-def test_gold_tables_scan_the_events_once(spark, sf0001, name, scans):
-    df = CORE[name](spark, sf0001)
-    assert scans_in(plan_of(df)) == scans
+@pytest.mark.parametrize("name", list(GOLD_TABLES))
+def test_gold_tables_scan_the_events_once_or_twice(spark, sf0001, name):
+    assert scans_run(CORE[name](spark, sf0001)) == SCANS.get(name, 1)
 
 
-def test_large_basket_grid_is_an_equi_join(spark, sf0001):
-    plan = plan_of(basket_ops.basket_pair_counts(silver(spark, sf0001), max_set_size=2))
+def test_basket_pairs_use_equi_joins_only(spark, sf0001):
+    plan = plan_of(basket_ops.basket_pair_counts(silver(spark, sf0001), block_items=2))
     assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan or "ShuffledHashJoin" in plan
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan

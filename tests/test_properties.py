@@ -146,10 +146,10 @@ def test_exact_quantiles_interpolate(spark):
     assert exact_quantiles(ties, "x", [0.0, 0.8, 0.9, 1.0]) == [1.0, 1.0, pytest.approx(1.5), 2.0]
 
 
-def test_large_baskets_take_the_grid_path_with_equal_results(silver):
-    # With a bound of 2 items, every larger basket's pairs come from the salted grid.
+def test_baskets_of_many_blocks_give_equal_results(silver):
+    # With two items a block, every larger basket has several blocks.
     for pairs in ("ordered", "unordered"):
-        grid = baskets.basket_pair_counts(silver, pairs=pairs, max_set_size=2)
+        grid = baskets.basket_pair_counts(silver, pairs=pairs, block_items=2)
         plain = baskets.basket_pair_counts(silver, pairs=pairs)
         assert grid.exceptAll(plain).count() == 0 and plain.exceptAll(grid).count() == 0
 
@@ -158,7 +158,7 @@ def test_one_huge_basket(spark):
     # A made-up stream-wide "basket": 300 products bought in the same second and session.
     rows = [("2024-01-01 10:00:00", "purchase", f"p{i:03d}", None, "a.b", "acme", 1.0, "1", "s") for i in range(300)]
     silver = clean_events(to_bronze(events_frame(spark, rows)))
-    grid = baskets.basket_pair_counts(silver, item_types=("product_id",), max_set_size=50)
+    grid = baskets.basket_pair_counts(silver, item_types=("product_id",), block_items=50)
     assert grid.count() == 300 * 300
     assert grid.filter((F.col("count_a_and_b") != 1) | (F.col("count_a") != 1) | (F.col("count_b") != 1)).count() == 0
 

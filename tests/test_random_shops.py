@@ -92,7 +92,7 @@ def test_product_pairs_match_brute_force(spark, drawn, bound):
     silver = clean_events(to_bronze(events_frame(spark, rows)))
     got = {
         (r["analysis_date"], r["item_a_value"], r["item_b_value"]): (r["count_a_and_b"], r["count_a"], r["count_b"])
-        for r in baskets.basket_pair_counts(silver, item_types=("product_id",), max_set_size=bound).collect()
+        for r in baskets.basket_pair_counts(silver, item_types=("product_id",), block_items=bound).collect()
     }
     assert got == _pairs(rows)
 

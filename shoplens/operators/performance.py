@@ -48,16 +48,36 @@ def product_performance(silver: DataFrame, exact_orders: bool = False, zero_fill
 
 
 def category_brand_monthly(silver: DataFrame) -> DataFrame:
-    """Monthly funnel and revenue per top-level category and brand (NULLs are groups)."""
+    """Monthly funnel and revenue per top-level category and brand (NULLs are groups).
+
+    Products and buyers are each counted from rows already grouped by them, so no row is copied
+    for a second distinct count.
+    """
     et = F.col("event_type")
     is_purchase = et == "purchase"
-    return silver.groupBy(month_start("event_time").alias("month"), "category_L1", "brand").agg(
-        F.count_if(et == "view").alias("views"),
-        F.count_if(et == "cart").alias("carts"),
-        F.count_if(is_purchase).alias("purchases"),
-        F.coalesce(money_sum(F.when(is_purchase, F.col("price"))), F.lit(0.0)).alias("revenue"),
-        F.count_distinct(F.when(is_purchase, F.col("user_id"))).alias("buyers"),
-        F.count_distinct("product_id").alias("products"),
+    keys = [month_start("event_time").alias("month"), F.col("category_L1"), F.col("brand")]
+    products = (
+        silver.groupBy(*keys, "product_id")
+        .agg(
+            F.count_if(et == "view").alias("views"),
+            F.count_if(et == "cart").alias("carts"),
+            F.count_if(is_purchase).alias("purchases"),
+            F.sum(F.when(is_purchase, F.col("price"))).alias("spent"),
+        )
+        .groupBy("month", "category_L1", "brand")
+        .agg(
+            F.sum("views").alias("views"),
+            F.sum("carts").alias("carts"),
+            F.sum("purchases").alias("purchases"),
+            F.coalesce(money_sum("spent"), F.lit(0.0)).alias("revenue"),
+            F.count("product_id").alias("products"),
+        )
+    )
+    buyers = silver.filter(is_purchase).groupBy(*keys).agg(F.count_distinct("user_id").alias("buyers"))
+    same = [products[k].eqNullSafe(buyers[k]) for k in ("month", "category_L1", "brand")]
+    return products.join(buyers, same, "left").select(
+        products["month"], products["category_L1"], products["brand"], "views", "carts", "purchases", "revenue",
+        F.coalesce("buyers", F.lit(0)).cast("long").alias("buyers"), "products",
     )
 
 

@@ -46,11 +46,18 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, seed: int = 0) -> Toxi
     """
     known = labels.where("doc_id is not null and label is not null").groupBy("doc_id").agg(F.max("label").alias("label"))
     picked = [known.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS) for k in (0, 1)]
-    rows = documents.select("doc_id", "text").join(small_side(picked[0].union(picked[1])), "doc_id").select("text", "label").toArrow()
+    rows = documents.select("doc_id", "text").join(small_side(picked[0].union(picked[1])), "doc_id")
+    # In a fixed order, as the folds and batches below follow it: reruns give the same model.
+    rows = rows.orderBy(F.xxhash64("doc_id"), "doc_id", "text").select("text", "label").toArrow()
     truth = rows.column("label").to_numpy().astype(float)
     if len(np.unique(truth)) < 2:
         return None
-    texts = Texts(rows.column("text").combine_chunks())
+    return train(rows.column("text").combine_chunks(), truth, seed)
+
+
+def train(column: pa.Array, truth: np.ndarray, seed: int = 0) -> ToxicityModel:
+    """The model for these texts and labels, of which both classes have some."""
+    texts = Texts(column)
     # A document's own words would tell its label, so its inputs come from the other half of the documents.
     fold = np.arange(len(truth)) % 2
     counts = [[texts.presence(np.flatnonzero((fold == f) & (truth == k))) for k in (0, 1)] for f in (0, 1)]
@@ -250,9 +257,23 @@ def _train(p: dict[str, np.ndarray], x: np.ndarray, filled: np.ndarray, truth: n
 
 
 def _calibrated(logits: np.ndarray, truth: np.ndarray) -> tuple[float, float]:
-    """Slope and shift of the logistic curve through the documents' logits, by Newton's method with a slight pull to zero."""
-    x, beta = np.column_stack([logits, np.ones(len(logits))]), np.array([1.0, 0.0])
+    """Slope and shift of the logistic curve through the documents' logits.
+
+    Newton's method on evenly scaled logits, each step halved until it lowers the loss. Goals a little short of 0 and 1
+    keep the curve from growing without end where the logits part the classes.
+    """
+    mean, deviation = logits.mean(), max(float(logits.std()), 1e-6)
+    x, toxic = np.column_stack([(logits - mean) / deviation, np.ones(len(logits))]), truth.sum()
+    goals, beta = np.where(truth > 0, (toxic + 1) / (toxic + 2), 1 / (len(truth) - toxic + 2)), np.zeros(2)
+
+    def loss(at: np.ndarray) -> float:
+        return float(np.sum(np.logaddexp(0, x @ at) - goals * (x @ at)) + 0.005 * at @ at)
+
     for _ in range(25):
         chance = _logistic(x @ beta)
-        beta -= np.linalg.solve((x * (chance * (1 - chance))[:, None]).T @ x + 0.01 * np.eye(2), x.T @ (chance - truth) + 0.01 * beta)
-    return float(max(beta[0], 1e-3)), float(beta[1])
+        step = np.linalg.solve((x * (chance * (1 - chance))[:, None]).T @ x + 0.01 * np.eye(2), x.T @ (chance - goals) + 0.01 * beta)
+        while loss(beta - step) > loss(beta) and np.abs(step).max() > 1e-9:
+            step = step / 2
+        beta = beta - step
+    slope = max(float(beta[0]), 1e-3) / deviation
+    return slope, float(beta[1] - slope * mean)

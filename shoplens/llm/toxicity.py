@@ -59,7 +59,8 @@ def train(column: pa.Array, truth: np.ndarray, seed: int = 0) -> ToxicityModel:
     """The model for these texts and labels, of which both classes have some."""
     texts = Texts(column)
     # A document's own words would tell its label, so its inputs come from the other half of the documents.
-    fold = np.arange(len(truth)) % 2
+    # Each half has its share of both classes.
+    fold = np.where(truth > 0, np.cumsum(truth > 0), np.cumsum(truth == 0)) % 2
     counts = [[texts.presence(np.flatnonzero((fold == f) & (truth == k))) for k in (0, 1)] for f in (0, 1)]
     sizes = [[((fold == f) & (truth == k)).sum() for k in (0, 1)] for f in (0, 1)]
     inputs = [texts.inputs(_log_odds(counts[1 - f], sizes[1 - f])) for f in (0, 1)]

@@ -1,6 +1,6 @@
 """Fuzzy line de-duplication: of all lines that say nearly the same, one stays.
 
-Each line is the set of its character shingles. MinHash bands bring lines that may be alike into groups,
+Each line is the set of its character shingles. Lines that share a MinHash band are a group,
 an exact Jaccard comparison inside the groups decides, and each component of alike lines keeps its first line.
 """
 
@@ -14,17 +14,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.components import components
 from shoplens.llm.similar import linked_components
 from shoplens.llm.tables import small_side, stored
-from shoplens.llm.words import MAX_ROWS, distinct_tokens, mix, slices
+from shoplens.llm.words import distinct_tokens, mix, slices
 
-# A shingle is so many bytes of UTF-8 text.
-SHINGLE = 12
+# A shingle is so many characters.
+SHINGLE = 5
 
 # Two lines with a similarity of 0.8 share one of 8 bands of 4 minima with a probability of 98.5 %, with 0.9 of 99.97 %.
 BANDS, BAND_ROWS = 8, 4
 
+# Shingles whose minima are taken at a time, so that they stay in the processor's cache.
+PIECE = 1 << 15
+
+# Powers of this odd number weigh the characters of a shingle.
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
 _BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
@@ -48,13 +53,12 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     texts = documents.select("doc_id", "text", row_key().alias("row_key"))
     lines = stored(texts.mapInArrow(_signed_lines, "doc_id long, row_key long, line int, line_id long, bands array<long>"), "lines")
     banded = lines.where("bands is not null").select(F.posexplode("bands").alias("band", "key"), "line_id").select(F.xxhash64("band", "key").alias("key"), "line_id")
-    alike = components(banded.repartition("key").sortWithinPartitions("key", "line_id").mapInArrow(_leaders, "a long, b long"))
-    groups = alike.select(F.col("node").alias("line_id"), F.col("component").alias("grp")).union(alike.select("component", "component").distinct())
+    groups = banded.repartition("key").sortWithinPartitions("key", "line_id").mapInArrow(_shared_keys, "grp long, line_id long").distinct()
 
     first = lines.where("line_id is not null").groupBy("line_id").agg(F.min(F.struct("row_key", "line")).alias("at"))
     wanted = first.join(groups, "line_id").groupBy("at.row_key").agg(F.collect_list(F.struct("at.line", "line_id", "grp")).alias("wanted"))
-    members = texts.select("text", "row_key").join(small_side(stored(wanted, "line-groups")), "row_key").mapInArrow(_members, "grp long, id long, n long, tokens binary")
-    linked = linked_components(members, percent).select(F.col("node").alias("line_id"), "component")
+    members = texts.select("text", "row_key").join(small_side(stored(wanted, "line-groups")), "row_key").mapInArrow(_members, "grp long, id long, n long, tokens string")
+    linked = linked_components(members, percent, sets_of=_line_sets).select(F.col("node").alias("line_id"), "component")
 
     placed = lines.where("line_id is not null").join(linked, "line_id", "left").select("doc_id", "row_key", "line", F.coalesce("component", "line_id").alias("component"))
     kept = placed.groupBy("component").agg(F.min(F.struct("doc_id", "row_key", "line")).alias("kept"), F.count("*").alias("n")).where("n > 1")
@@ -75,8 +79,8 @@ def remove_lines(documents: DataFrame, dropped: DataFrame) -> DataFrame:
 def line_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every shingle's hash, the border of each line among them, and the border of each text among the lines.
 
-    A shingle starts at each word and, beyond a word's first 12 bytes, at each further character,
-    so that every byte counts, in scripts without blanks too. Shingles end with the last word of their line.
+    A shingle starts at every character from a line's first word to the end of its last. A line with fewer
+    characters than a shingle is one shingle; a blank line has none.
     """
     lower = pc.ascii_lower(pc.fill_null(texts, "").cast(pa.string()))
     lower = pa.concat_arrays([lower])
@@ -87,35 +91,56 @@ def line_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     begins = np.sort(np.concatenate([ends[:-1], feeds + 1]), kind="stable")
     of_text = np.searchsorted(feeds, ends) + np.arange(len(ends))  # one line more than line feeds in each text
 
-    at = np.arange(len(raw), dtype=np.int32)
-    blank = _BLANK[raw]
-    filled = np.flatnonzero(~blank)
-    finish = np.concatenate([[0], filled + 1])[np.searchsorted(filled, np.concatenate([begins[1:], [len(raw)]]))]
-    fresh = np.ones(len(raw), bool)
-    fresh[1:] = blank[:-1]
-    fresh[begins[begins < len(raw)]] = True
-    fresh &= ~blank
-    inside = at - np.maximum.accumulate(np.where(fresh, at, np.int32(0)))
-    starts = np.flatnonzero(fresh | (~blank & (inside >= SHINGLE) & ((raw & 0xC0) != 0x80)))
-    borders = np.searchsorted(starts, np.concatenate([begins, [len(raw)]]))
-    left = np.repeat(finish, np.diff(borders)) - starts
-    padded = np.concatenate([raw, np.zeros(16, np.uint8)])
-    eight = np.ndarray(len(raw) + 8, "<u8", padded.data, strides=(1,))
-    low = eight[starts] & _first_bytes(left)
-    high = eight[starts + 8] & _first_bytes(np.minimum(left, SHINGLE) - 8)
-    return mix(low ^ mix(high + np.uint64(1))), borders, of_text
-
-
-def _first_bytes(count: np.ndarray) -> np.ndarray:
-    """Masks that keep the first ``count`` bytes of eight."""
-    bits = (8 * (8 - np.clip(count, 1, 8))).astype(np.uint64)
-    return np.where(count > 0, np.uint64(0xFFFFFFFFFFFFFFFF) >> bits, np.uint64(0))
+    characters = np.flatnonzero((raw & 0xC0) != 0x80)
+    filled = np.flatnonzero(~_BLANK[raw[characters]])
+    words = np.searchsorted(filled, np.searchsorted(characters, np.concatenate([begins, [len(raw)]])))
+    full = np.diff(words) > 0
+    first, stop = filled[words[:-1][full]], filled[words[1:][full] - 1] + 1
+    counts = np.zeros(len(begins), np.int64)
+    counts[full] = np.maximum(stop - first - SHINGLE + 1, 1)
+    borders = np.concatenate([[0], np.cumsum(counts)])
+
+    codes = np.concatenate([_codes(raw, characters), np.zeros(SHINGLE - 1, np.uint64)])
+    hashes = np.zeros(len(characters), np.uint64)
+    for k in range(SHINGLE):
+        hashes = hashes * _FACTOR + codes[k : k + len(characters)]
+    short = stop - first < SHINGLE
+    if short.any():
+        places = first[short][:, None] + np.arange(SHINGLE)
+        held = np.where(places < stop[short][:, None], codes[places], np.uint64(0))
+        hashes[first[short]] = (held * _FACTOR ** np.arange(SHINGLE - 1, -1, -1, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
+    places = np.arange(borders[-1]) + np.repeat(first - borders[:-1][full], counts[full])
+    return mix(hashes[places]), borders, of_text
+
+
+def _codes(raw: np.ndarray, characters: np.ndarray) -> np.ndarray:
+    """A number above 0 for each character: its bytes in UTF-8, plus one."""
+    codes = raw[characters].astype(np.uint64)
+    widths = np.diff(characters, append=len(raw))
+    wide = np.flatnonzero(widths > 1)
+    for k in range(1, 4):
+        wide = wide[widths[wide] > k]
+        codes[wide] = (codes[wide] << np.uint64(8)) | raw[characters[wide] + k]
+    return codes + np.uint64(1)
+
+
+def _band_keys(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The band keys of each line from the minima of its shingles, which begin at ``starts``."""
+    factors = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+    keys, ends, line = np.zeros((len(starts), BANDS), np.uint64), np.append(starts[1:], len(hashes)), 0
+    while line < len(starts):
+        after = max(line + 1, int(np.searchsorted(ends, starts[line] + PIECE, side="right")))
+        piece, begins = hashes[starts[line] : ends[after - 1]], starts[line:after] - starts[line]
+        for k, factor in enumerate(factors):
+            band = keys[line:after, k // BAND_ROWS]
+            band[:] = mix(band ^ np.minimum.reduceat(piece * factor, begins))
+        line = after
+    return keys
 
 
 def _signed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every line with its id (null if blank) and, where a task meets it first, its band keys."""
     seen = np.zeros(0, np.uint64)
-    factors = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
     for batch in batches:
         for part in slices(batch, "text"):
             hashes, borders, of_text = line_shingles(part.column("text"))
@@ -125,9 +150,7 @@ def _signed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             new[np.unique(ids, return_index=True)[1]] = True
             new &= filled & ~np.isin(ids, seen)
             seen = np.concatenate([seen, ids[new]])
-            keys = np.zeros((int(filled.sum()), BANDS), np.uint64)
-            for k, factor in enumerate(factors if len(keys) else ()):
-                keys[:, k // BAND_ROWS] = mix(keys[:, k // BAND_ROWS] ^ np.minimum.reduceat(hashes * factor, borders[:-1][filled]))
+            keys = _band_keys(hashes, borders[:-1][filled])
             rows = np.repeat(np.arange(len(part)), np.diff(of_text))
             real = pc.is_valid(part.column("text")).to_numpy(zero_copy_only=False)[rows]
             offsets = pa.array(np.concatenate([[0], np.cumsum(new * BANDS)]).astype(np.int32), mask=np.concatenate([~new, [False]]))
@@ -137,8 +160,8 @@ def _signed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "row_key", "line", "line_id", "bands"]).filter(pa.array(real))
 
 
-def _leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """An edge from each line to the first one with the same band key; equal keys stand together."""
+def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines of each band key that several lines have, some repeated; equal keys stand together."""
     key, leader = None, 0
     for batch in batches:
         keys, ids = (batch.column(k).to_numpy() for k in range(2))
@@ -149,23 +172,22 @@ def _leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         leaders = np.concatenate([[leader], ids[begins]])[runs]
         key, leader = keys[-1], leaders[-1]
         linked = leaders != ids
-        yield pa.RecordBatch.from_arrays([pa.array(leaders[linked]), pa.array(ids[linked])], names=["a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.tile(keys[linked], 2)), pa.array(np.concatenate([leaders[linked], ids[linked]]))], names=["grp", "line_id"])
 
 
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingle sets of the wanted lines."""
+    """The wanted lines."""
     for batch in batches:
         for part in slices(batch, "text"):
-            hashes, borders, of_text = line_shingles(part.column("text"))
-            lists = part.column("wanted")
-            wanted = lists.flatten()
+            texts, lists = pc.split_pattern(part.column("text"), "\n"), part.column("wanted")
+            wanted, of_text = lists.flatten(), np.cumsum(pc.list_value_length(texts).to_numpy(zero_copy_only=False))
             rows = np.repeat(np.arange(len(part)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
-            lines = of_text[rows] + wanted.field(0).to_numpy()
-            for start in range(0, len(lines), MAX_ROWS - 1):
-                some = lines[start : start + MAX_ROWS - 1]
-                sizes = borders[some + 1] - borders[some]
-                places = np.arange(sizes.sum()) + np.repeat(borders[some] - (np.cumsum(sizes) - sizes), sizes)
-                tokens, ends = distinct_tokens(np.repeat(np.arange(len(some), dtype=np.uint64), sizes), hashes[places], len(some))
-                packed = pa.array([tokens[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())
-                cut = wanted.slice(start, len(some))
-                yield pa.RecordBatch.from_arrays([cut.field(2), cut.field(1), pa.array(np.diff(ends)), packed], names=["grp", "id", "n", "tokens"])
+            lines = texts.flatten().take(pa.array(np.concatenate([[0], of_text])[rows] + wanted.field(0).to_numpy()))
+            yield pa.RecordBatch.from_arrays([wanted.field(2), wanted.field(1), pc.utf8_length(lines).cast(pa.int64()), lines], names=["grp", "id", "n", "tokens"])
+
+
+def _line_sets(lines: pa.Array) -> list[np.ndarray]:
+    """The shingle set of each line."""
+    hashes, borders, _ = line_shingles(lines)
+    tokens, ends = distinct_tokens(np.repeat(np.arange(len(lines), dtype=np.uint64), np.diff(borders)), hashes, len(lines))
+    return np.split(tokens, ends[1:-1])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,24 +10,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import components
-from shoplens.llm.words import mix
+from shoplens.llm.words import mix, slices
 
 # Tokens of one group that a task holds at a time (32 MB); larger groups are compared block by block.
 # A set counts as LEAST_SIZE tokens at least, which bounds the sets in a block as well.
 BLOCK_TOKENS = 4_000_000
 LEAST_SIZE = 200
 
+# Groups of so many sets at most are compared pair by pair, without an index of their tokens.
+FEW = 6
+
 # Token orders under which two sets must share a prefix token before their sets are compared.
 ORDERS = 2
 
 LINKS = "a long, b long"
 
 
-def linked_components(members: DataFrame, percent: int, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+def packed_sets(column: pa.Array) -> list[np.ndarray]:
+    """Sets stored as the bytes of sorted 64-bit integers."""
+    return [np.frombuffer(tokens, np.int64) for tokens in column.to_pylist()]
+
+
+def linked_components(members: DataFrame, percent: int, block_tokens: int = BLOCK_TOKENS, sets_of: Callable[[pa.Array], list[np.ndarray]] = packed_sets) -> DataFrame:
     """Components of the sets in ``members`` whose Jaccard similarity is at least ``percent`` %.
 
-    ``members`` has (grp long, id long, n long, tokens binary): candidate groups, set ids, set sizes
-    and the sets as sorted 64-bit integers. Only sets of one group are compared. A group too large for
+    ``members`` has (grp long, id long, n long, tokens): candidate groups, set ids, set sizes (or more)
+    and what ``sets_of`` turns into the sets, sorted 64-bit integers: their bytes, or a text, which takes less
+    room than its shingles. Only sets of one group are compared. A group too large for
     a task is dealt into blocks, and each pair of blocks is compared in a task of its own, so no link is lost.
     Returns (node, component) as ``components`` does.
     """
@@ -40,7 +49,7 @@ def linked_components(members: DataFrame, percent: int, block_tokens: int = BLOC
     ordered = dealt.repartition(*key).sortWithinPartitions(*key).select(F.xxhash64(*key).alias("grp"), "id", "tokens")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, sets in _groups(batches):
+        for ids, sets in _groups(batches, sets_of):
             found = spanning_links(ids, sets, percent)
             if len(found):
                 yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
@@ -48,17 +57,17 @@ def linked_components(members: DataFrame, percent: int, block_tokens: int = BLOC
     return components(ordered.mapInArrow(link, LINKS))
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+def _groups(batches: Iterator[pa.RecordBatch], sets_of: Callable[[pa.Array], list[np.ndarray]]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
     """The rows of each group, which stand together."""
     current, ids, sets = None, [], []
-    for batch in batches:
-        for group, row_id, tokens in zip(*(batch.column(k).to_pylist() for k in range(3)), strict=True):
+    for part in (part for batch in batches for part in slices(batch, "tokens")):
+        for group, row_id, tokens in zip(part.column("grp").to_pylist(), part.column("id").to_pylist(), sets_of(part.column("tokens")), strict=True):
             if group != current:
                 if len(ids) > 1:
                     yield np.array(ids), sets
                 current, ids, sets = group, [], []
             ids.append(row_id)
-            sets.append(np.frombuffer(tokens, np.int64))
+            sets.append(tokens)
     if len(ids) > 1:
         yield np.array(ids), sets
 
@@ -68,6 +77,8 @@ def spanning_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.
     order = np.argsort([len(s) for s in sets], kind="stable")
     ids, sets = ids[order], [sets[i] for i in order]
     sizes = np.array([len(s) for s in sets])
+    if len(sets) <= FEW:
+        return _few_links(ids, sets, percent)
     tokens = np.unique(np.concatenate(sets), return_inverse=True)
     prefixes = [_prefixes(mix(tokens[0].astype(np.uint64) + np.uint64(k + 1))[tokens[1]], tokens[1], sizes, percent) for k in range(ORDERS)] if len(sets) > 2 else []
     tokens, borders = tokens[1], np.concatenate([[0], np.cumsum(sizes)])
@@ -91,6 +102,22 @@ def spanning_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.
     return np.array(found, np.int64).reshape(-1, 2)
 
 
+def _few_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """``spanning_links`` of a few sets in order of size."""
+    root, found = list(range(len(ids))), []
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[i + 1 :], i + 1):
+            if root[i] == root[j] or 100 * len(a) < percent * len(b):
+                continue
+            both = np.concatenate([a, b])
+            both.sort(kind="stable")
+            common = int(np.count_nonzero(both[1:] == both[:-1]))
+            if 100 * common >= percent * (len(both) - common):
+                root = [root[i] if r == root[j] else r for r in root]
+                found.append((ids[i], ids[j]))
+    return np.array(found, np.int64).reshape(-1, 2)
+
+
 def _prefixes(ranks: np.ndarray, tokens: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Each set's first tokens by ``ranks``: so many that sets similar enough must share one."""
     rows = np.repeat(np.arange(len(sizes)), sizes)

@@ -2,7 +2,8 @@
 
 Numbers, names and units become typed placeholders, so a question with other values has the same template.
 Windows of the template are hashed and joined. Where they match, the values behind the placeholders must
-correspond one to one, as they do when someone has put new values into a question.
+correspond one to one, as they do when someone has put new values into a question. Questions that stand in a
+text word by word are found besides, short ones and those made of names and numbers among them.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFr
     """(doc_id, items): each row of ``documents`` that holds questions of ``benchmark``, with their ids in order.
 
     A question counts as found when at least half of the windows that a copy must show are there and the values in its
-    placeholders correspond. Case and punctuation don't matter. Null and empty texts hold nothing, and questions
-    with fewer than 11 words are not looked for. Rows of ``documents`` that repeat are each judged alike and listed once.
+    placeholders correspond, or when all its words follow each other in the text. Case and punctuation don't matter.
+    Questions with fewer than 11 words are found in the second way only. Null and empty texts hold nothing. Rows of ``documents`` that repeat are each judged alike and listed once.
     """
     hits = _found(documents, benchmark)
     return hits.groupBy("doc_id", "row_key").agg(F.sort_array(F.collect_set("item_id")).alias("items")).select("doc_id", "items")
@@ -48,11 +49,43 @@ def _row_key() -> Column:
 
 
 def _found(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """(doc_id, row_key, item_id) of the questions found."""
+    """(doc_id, row_key, item_id) of the questions found, some repeated."""
+    return _alike(documents, benchmark).union(_copied(documents, benchmark))
+
+
+def _copied(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """(doc_id, row_key, item_id) of the questions whose words all follow each other in a text."""
+    items = benchmark.where("item_id is not null").select("item_id", _words(F.col("text")).alias("own")).where("own[0] != ''")
+    # Of a long question's first four windows a document's windows hit one; a short question is a window of its own.
+    long = F.size("own") >= WINDOW + STEP - 1
+    places = F.when(long, F.sequence(F.lit(1), F.lit(STEP))).otherwise(F.array(F.lit(1)))
+    width = F.when(long, WINDOW).otherwise(F.size("own"))
+    anchors = items.select("item_id", "own", F.explode(F.transform(places, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice("own", i, width)).alias("hash")))).alias("w"))
+    anchors = stored(anchors.select("w.hash", "item_id", F.col("w.at").alias("item_at"), "own"), "benchmark-anchors")
+    short = sorted(row[0] for row in items.where(~long).select(F.size("own")).distinct().collect())
+
+    def hashes(length: int, step: int) -> Column:
+        starts = F.when(F.size("words") >= length, F.sequence(F.lit(1), F.size("words") - length + 1, F.lit(step))).otherwise(F.slice(F.array(F.lit(1)), 1, 0))
+        return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice("words", i, length)).alias("hash")))
+
+    texts = documents.select("doc_id", "text", _row_key().alias("row_key"))
+    hashed = texts.select("row_key", _words(F.col("text")).alias("words"))
+    hashed = hashed.select("row_key", F.explode(F.concat(hashes(WINDOW, STEP), *(hashes(n, 1) for n in short))).alias("w")).select("row_key", "w.hash", "w.at")
+    starts = hashed.join(small_side(anchors), "hash").select("row_key", "item_id", (F.col("at") - F.col("item_at") + 1).alias("start"), "own").where("start > 0").distinct()
+    hits = stored(starts.groupBy("row_key").agg(F.collect_list(F.struct("item_id", "start", "own")).alias("hits")), "anchor-hits")
+    held = texts.join(small_side(hits), "row_key").select("doc_id", "row_key", "hits", _words(F.col("text")).alias("words"))
+    whole = F.filter("hits", lambda h: F.slice("words", h["start"], F.size(h["own"])) == h["own"])
+    return held.select("doc_id", "row_key", F.explode(F.array_distinct(F.transform(whole, lambda h: h["item_id"]))).alias("item_id"))
+
+
+def _alike(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """(doc_id, row_key, item_id) of the questions whose template is found with values that correspond."""
     items = benchmark.where("item_id is not null").select("item_id", _words(F.col("text")).alias("own"), template("text").alias("words"))
-    places = F.sequence(F.lit(1), F.size("words") - WINDOW + 1)
-    windows = items.where(F.size("words") >= WINDOW + STEP - 1).select("item_id", "own", F.floor((F.size("words") - WINDOW + 1) / STEP).alias("least"), F.explode(F.transform(places, lambda i: F.struct(i.alias("at"), F.slice("words", i, WINDOW).alias("words")))).alias("w"))
-    windows = windows.where(F.size(F.filter("w.words", lambda w: ~w.startswith("<"))) >= LITERALS)
+    literal = lambda i: F.size(F.filter(F.slice("words", i, WINDOW), lambda w: ~w.startswith("<"))) >= LITERALS
+    items = items.where(F.size("words") >= WINDOW + STEP - 1).withColumn("places", F.filter(F.sequence(F.lit(1), F.size("words") - WINDOW + 1), literal))
+    # A copy shows every fourth of these windows; which ones depends on its place in the document.
+    least = F.array_min(F.transform(F.sequence(F.lit(0), F.lit(STEP - 1)), lambda r: F.size(F.filter("places", lambda i: i % STEP == r))))
+    windows = items.select("item_id", "own", least.alias("least"), F.explode(F.transform("places", lambda i: F.struct(i.alias("at"), F.slice("words", i, WINDOW).alias("words")))).alias("w"))
     windows = stored(windows.select(F.xxhash64("w.words").alias("hash"), "item_id", F.col("w.at").alias("item_at"), F.slice("own", F.col("w.at"), WINDOW).alias("item_words"), "least"), "benchmark-windows")
 
     texts = documents.select("doc_id", "text", _row_key().alias("row_key"))

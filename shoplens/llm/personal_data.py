@@ -27,14 +27,14 @@ _STRICT = {
     "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){15,18}(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-_HINTS = {"email": "@", "ip": "[0-9]\\.[0-9]", "card": "[0-9]{4}|(?:[0-9][\\x20-]){4}", "phone": "\\+[0-9]"}
+_HINTS = {"email": "@", "ip": "[0-9]\\.[0-9]", "card": "(?:[0-9][\\x20-]?){15}[0-9]", "phone": "\\+[0-9]"}
 
 # Loose patterns: numbers in groups, and names beside a domain.
 _LOOSE = {
     "number": r"(?<![A-Za-z0-9])[+(]?[0-9](?:[\x20().-]{0,2}[0-9]){6,18}(?![A-Za-z0-9])",
     "address": r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]{1,64}(?:\x20?[(\[]at[)\]]\x20?|\x20at\x20|@)[A-Za-z0-9-]{1,63}(?:(?:\x20?[(\[]dot[)\]]\x20?|\x20dot\x20|\.)[A-Za-z0-9-]{2,63}){1,4}",
 }
-_LOOSE_HINTS = {"number": "[0-9][\\x20().-]{0,2}[0-9]", "address": "@|\\bat\\b.{1,80}\\bdot\\b|[(\\[]at[)\\]]"}
+_LOOSE_HINTS = {"number": "[0-9][\\x20().-]{0,2}[0-9]", "address": "@|\\x20at\\x20[A-Za-z0-9-]+(?:\\.|\\x20?[(\\[]dot[)\\]]|\\x20dot\\x20)|[(\\[]at[)\\]]"}
 
 # Words that announce contact or payment details.
 _CUES = r"(?i)\b(call|phone|tel|fax|mobile|contact|mail|write|card|visa|pay|address|reach|anruf|telefon|appel|llam)"

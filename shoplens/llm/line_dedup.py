@@ -54,6 +54,9 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     lines = stored(texts.mapInArrow(_signed_lines, "doc_id long, row_key long, line int, line_id long, bands array<long>"), "lines")
     banded = lines.where("bands is not null").select(F.posexplode("bands").alias("band", "key"), "line_id").select(F.xxhash64("band", "key").alias("key"), "line_id")
     groups = banded.repartition("key").sortWithinPartitions("key", "line_id").mapInArrow(_shared_keys, "grp long, line_id long").distinct()
+    # Near copies share several keys; groups of the same lines are one.
+    same = groups.groupBy("grp").agg(F.expr("bit_xor(xxhash64(line_id))").alias("same"))
+    groups = groups.join(same, "grp").select(F.col("same").alias("grp"), "line_id").distinct()
 
     first = lines.where("line_id is not null").groupBy("line_id").agg(F.min(F.struct("row_key", "line")).alias("at"))
     wanted = first.join(groups, "line_id").groupBy("at.row_key").agg(F.collect_list(F.struct("at.line", "line_id", "grp")).alias("wanted"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import components
+from shoplens.llm.tables import small_side, stored
 from shoplens.llm.words import mix, slices
 
 # Tokens of one group that a task holds at a time (32 MB); larger groups are compared block by block.
@@ -41,8 +42,10 @@ def linked_components(members: DataFrame, percent: int, block_tokens: int = BLOC
     Returns (node, component) as ``components`` does.
     """
     sizes = members.groupBy("grp").agg(F.ceil(F.sum(F.greatest("n", F.lit(LEAST_SIZE))) / block_tokens).alias("blocks"))
+    # Only the few large groups are listed, so that the sets move once.
+    large = small_side(stored(sizes.where("blocks > 1"), "large-groups"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    dealt = members.join(sizes, "grp").select(
+    dealt = members.join(large, "grp", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))).select(
         "grp", "id", "tokens", F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: F.struct(F.least(own, j).alias("i"), F.greatest(own, j).alias("j")))).alias("pair")
     )
     key = ["grp", "pair"]

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _SLICE = "_slice"
-# Ranges that exact_quantiles cuts a column's values into.
-VALUE_SLICES = 1024
+# Ranges with about as many distinct values each that exact_quantiles cuts a column into.
+VALUE_SLICES = 128
 
 
 def _sliced(df: DataFrame, slice_by: Column) -> DataFrame:
@@ -95,14 +95,25 @@ def previous_row(
     return _with_slice_values(local, earlier, group_cols).select(*df.columns, F.coalesce("_local", "_earlier").alias(name))
 
 
+def value_cuts(value: Column) -> Column:
+    """An aggregate: approximate quantiles of the numbers in ``value``, NaN left out, that cut them into even slices."""
+    return F.percentile_approx(F.when(~F.isnan(value), value), [i / VALUE_SLICES for i in range(1, VALUE_SLICES)])
+
+
+def value_slice(value: Column, cuts: Sequence[float]) -> Column:
+    """How many of the ``cuts`` lie below the value; NaN is above all."""
+    return F.size(F.filter(F.array(*[F.lit(c) for c in sorted(set(cuts))]), lambda cut: value > cut))
+
+
 def exact_quantiles(
     df: DataFrame, columns: str | Sequence[str], probabilities: Sequence[float]
 ) -> dict[str, list[float | None]] | list[float | None]:
     """Exact quantiles of the non-NULL values of one or more columns,
     interpolated linearly between the two nearest ranks (SQL ``percentile``).
 
-    Equal values are counted first, so a frequent value is one row. All columns
-    are ranked in one pass (values are unpivoted to one column with the column
+    Equal values are counted first, so a frequent value is one row. Slices between
+    approximate quantiles keep the ranking spread however skewed the values are;
+    NaN ranks last. All columns are ranked in one pass (values are unpivoted to one column with the column
     name as group); only the values at the needed ranks -- two per probability
     and column -- reach the driver. Returns a list for one column name, else a
     dict of lists.
@@ -113,15 +124,15 @@ def exact_quantiles(
         F.explode(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("v")) for c in names])).alias("x")
     ).select("x.*").filter(F.col("v").isNotNull())
     counted = long.groupBy("measure", "v").agg(F.count(F.lit(1)).alias("n"))
-    spans = {r["measure"]: r for r in counted.groupBy("measure").agg(F.sum("n").alias("n"), F.min("v").alias("low"), F.max("v").alias("high")).collect()}
-    plans, wanted, slice_by = {}, F.lit(False), F.lit(0.0)
+    spans = {r["measure"]: r for r in counted.groupBy("measure").agg(F.sum("n").alias("n"), value_cuts(F.col("v")).alias("cuts")).collect()}
+    plans, wanted, slice_by = {}, F.lit(False), F.lit(0)
     for c in names:
         n = spans[c]["n"] if c in spans else 0
         plans[c] = [(math.floor(p * (n - 1)), math.ceil(p * (n - 1)), p * (n - 1) - math.floor(p * (n - 1))) for p in probabilities] if n else []
         for rank in {r + 1 for lo, hi, _ in plans[c] for r in (lo, hi)}:
             wanted = wanted | ((F.col("measure") == c) & (F.col("upto") >= rank) & (F.col("upto") - F.col("n") < rank))
-        if n and math.isfinite(width := spans[c]["high"] - spans[c]["low"]) and width > 0:
-            slice_by = F.when(F.col("measure") == c, F.floor((F.col("v") - spans[c]["low"]) / width * VALUE_SLICES).cast("double")).otherwise(slice_by)
+        if n and spans[c]["cuts"]:
+            slice_by = F.when(F.col("measure") == c, value_slice(F.col("v"), spans[c]["cuts"])).otherwise(slice_by)
     ranked = running_totals(counted, ["measure"], ["v"], {"upto": F.col("n")}, slice_by)
     picked = [(r["measure"], r["upto"] - r["n"], r["upto"], r["v"]) for r in ranked.filter(wanted).collect()]
 

@@ -73,23 +73,28 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 
 
+def scanned_bytes(df: DataFrame) -> int:
+    """Bytes of the stored files that ``df`` reads; no job runs.
+
+    The optimizer's estimate for a whole plan multiplies the sides of every join, so only the
+    scans' own sizes are added up. Rows that don't come from files count as nothing.
+    """
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    scans = [leaf for leaf in (leaves.apply(i) for i in range(leaves.size())) if leaf.getClass().getSimpleName() == "LogicalRelation"]
+    return sum(int(str(scan.stats().sizeInBytes())) for scan in scans)
+
+
 def partitions_for(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int | None:
-    """Range partitions for ``df`` when its estimated size calls for more than
-    the session's shuffle partition count: the estimate over ``target_bytes``.
+    """Range partitions for ``df`` when the files it reads call for more than
+    the session's shuffle partition count: their bytes over ``target_bytes``.
 
     Returns None otherwise, leaving the count to the session (and adaptive
-    execution, which coalesces small range partitions). The estimate is the
-    optimizer's, from file sizes and column widths; no job runs. Range
-    repartitioning keeps a count it is given, so at scale the count must grow
-    with the data rather than stay at a fixed setting.
+    execution, which coalesces small range partitions). Range repartitioning
+    keeps a count it is given, so at scale the count must grow with the data
+    rather than stay at a fixed setting.
     """
-    spark = df.sparkSession
-    floor = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    try:
-        estimated = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:  # the estimate is advisory; without it the session decides
-        return None
-    wanted = -(-estimated // target_bytes)
+    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    wanted = -(-scanned_bytes(df) // target_bytes)
     return wanted if wanted > floor else None
 
 

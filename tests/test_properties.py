@@ -13,7 +13,7 @@ from shoplens.jobs.inputs import silver as read_silver
 from shoplens.operators import baskets, cohorts, engagement, performance, purchases
 from shoplens.operators.clean import clean_events, to_bronze
 from shoplens.operators.monitoring import auc_by_group
-from shoplens.operators.ordering import exact_quantiles, least_from_here, number_rows, previous_row, running_totals
+from shoplens.operators.ordering import VALUE_SLICES, exact_quantiles, least_from_here, number_rows, previous_row, running_totals, value_cuts, value_slice
 
 
 @pytest.fixture(scope="module")
@@ -176,3 +176,13 @@ def test_inferred_sessions_do_not_depend_on_slicing(spark, silver):
     one = engagement.inferred_sessions(silver, slices=1)
     many = engagement.inferred_sessions(silver, slices=13)
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+def test_quantile_slices_stay_even_with_skewed_values_and_nan(spark):
+    values = [float(i) ** 4 for i in range(1, 2001)] + [math.nan] * 3
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    assert exact_quantiles(df, "x", [0.0, 0.5]) == [1.0, 1002.0**4]
+    assert math.isnan(exact_quantiles(df, "x", [1.0])[0])
+    cuts = df.agg(value_cuts(F.col("x"))).first()[0]
+    sizes = [r["count"] for r in df.groupBy(value_slice(F.col("x"), cuts)).count().collect()]
+    assert len(sizes) == VALUE_SLICES and max(sizes) < 3 * 2000 / VALUE_SLICES

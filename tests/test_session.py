@@ -5,7 +5,7 @@ import os
 import pytest
 
 from shoplens.jobs.inputs import silver
-from shoplens.session import checkpoint_root, new_workspace, partitions_for, range_partitioned
+from shoplens.session import checkpoint_root, new_workspace, partitions_for, range_partitioned, scanned_bytes
 
 
 class _Conf:
@@ -55,7 +55,16 @@ def test_cluster_session_without_setting_fails_clearly():
         checkpoint_root(_Session("yarn"))
 
 
-def test_range_partitions_grow_with_the_estimated_size(spark, sf0001):
+def test_a_join_asks_for_no_more_partitions_than_its_files(spark, sf0001):
+    events = silver(spark, sf0001)
+    joined = events.join(events.groupBy("user_id").count(), "user_id").join(events.groupBy("product_id").agg({"price": "max"}), "product_id")
+    size = os.path.getsize(os.path.join(sf0001, "shop_events.parquet"))
+    assert scanned_bytes(events) == size
+    assert scanned_bytes(joined) == 3 * size
+    assert partitions_for(joined, target_bytes=size) is None
+
+
+def test_range_partitions_grow_with_the_size_of_the_files(spark, sf0001):
     events = silver(spark, sf0001)
     assert partitions_for(events) is None  # small: the session's own count applies
     many = partitions_for(events, target_bytes=1024)

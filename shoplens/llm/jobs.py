@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import decontamination, line_dedup, mixing, ngram_model, personal_data, quality, secret_scan, shingle_join, toxicity, vector_search
+from shoplens.llm import decontamination, lexical_search, line_dedup, mixing, ngram_model, personal_data, quality, secret_scan, shingle_join, toxicity, vector_search, warc
 from shoplens.llm.tables import hash_remainder
+from shoplens.session import new_workspace
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -93,3 +94,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
     model = toxicity.fit_toxicity(documents, labels.where(hash_remainder("doc_id", 4) != 2).select("doc_id", F.col("toxic").alias("label")))
     return _folded(toxicity.score_toxicity(documents, model), 4, 2)
+
+
+def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as the web archive holds it: archived, rewritten record by record and read back."""
+    folder = new_workspace(spark, "web-archive")
+    warc.write_pages(_table(spark, data_dir, "pages"), f"{folder}/streams")
+    records = warc.read_records(warc.normalise(spark, f"{folder}/streams", f"{folder}/records"), payload=False)
+    page = lambda name: F.regexp_extract(name, "<urn:page:(-?[0-9]+)>", 1).try_cast("long")
+    return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that rank highest for each benchmark item."""
+    return lexical_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

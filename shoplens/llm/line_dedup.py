@@ -24,6 +24,16 @@ SHINGLE = 5
 # Two lines with a similarity of 0.8 share one of 8 bands of 4 minima with a probability of 98.5 %, with 0.9 of 99.97 %.
 BANDS, BAND_ROWS = 8, 4
 
+# Two bits of each minimum make a line's sketch. Of 32 minima, lines with a similarity of 0.8 that share a band differ
+# in more than 13 once in 30,000 times, lines with a similarity of 0.1 nearly always.
+DIFFERENT = 13
+
+# Lines with one band key up to which their sketches are compared pair by pair. All lines of a larger group stay in it.
+SMALL_GROUP = 64
+
+# Text that is signed at a time: the arrays over its characters take some fifty times as much.
+SIGNED_BYTES = 1 << 19
+
 # Shingles whose minima are taken at a time, so that they stay in the processor's cache.
 PIECE = 1 << 15
 
@@ -51,9 +61,9 @@ def row_key():
 def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     """(row_key, dropped): the numbers, from 0, of the lines each text loses; only texts that lose any."""
     texts = documents.select("doc_id", "text", row_key().alias("row_key"))
-    lines = stored(texts.mapInArrow(_signed_lines, "doc_id long, row_key long, line int, line_id long, bands array<long>"), "lines")
-    banded = lines.where("bands is not null").select(F.posexplode("bands").alias("band", "key"), "line_id").select(F.xxhash64("band", "key").alias("key"), "line_id")
-    groups = banded.repartition("key").sortWithinPartitions("key", "line_id").mapInArrow(_shared_keys, "grp long, line_id long").distinct()
+    lines = stored(texts.mapInArrow(_signed_lines, "doc_id long, row_key long, line int, line_id long, bands array<long>, sketch long"), "lines")
+    banded = lines.where("bands is not null").select(F.explode("bands").alias("key"), "line_id", "sketch")
+    groups = stored(banded.repartition("key").sortWithinPartitions("key", "line_id").mapInArrow(_shared_keys, "grp long, line_id long"), "line-candidates")
     # Near copies share several keys; groups of the same lines are one.
     same = groups.groupBy("grp").agg(F.expr("bit_xor(xxhash64(line_id))").alias("same"))
     groups = groups.join(same, "grp").select(F.col("same").alias("grp"), "line_id").distinct()
@@ -61,7 +71,7 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     first = lines.where("line_id is not null").groupBy("line_id").agg(F.min(F.struct("row_key", "line")).alias("at"))
     wanted = first.join(groups, "line_id").groupBy("at.row_key").agg(F.collect_list(F.struct("at.line", "line_id", "grp")).alias("wanted"))
     members = texts.select("text", "row_key").join(small_side(stored(wanted, "line-groups")), "row_key").mapInArrow(_members, "grp long, id long, n long, tokens string")
-    linked = linked_components(members, percent, sets_of=_line_sets).select(F.col("node").alias("line_id"), "component")
+    linked = linked_components(members, percent, sets_of=_line_sets, orders=0).select(F.col("node").alias("line_id"), "component")
 
     placed = lines.where("line_id is not null").join(linked, "line_id", "left").select("doc_id", "row_key", "line", F.coalesce("component", "line_id").alias("component"))
     kept = placed.groupBy("component").agg(F.min(F.struct("doc_id", "row_key", "line")).alias("kept"), F.count("*").alias("n")).where("n > 1")
@@ -127,55 +137,79 @@ def _codes(raw: np.ndarray, characters: np.ndarray) -> np.ndarray:
     return codes + np.uint64(1)
 
 
-def _band_keys(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The band keys of each line from the minima of its shingles, which begin at ``starts``."""
+def _signatures(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The band keys and the sketch of each line from the minima of its shingles, which begin at ``starts``."""
     factors = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
-    keys, ends, line = np.zeros((len(starts), BANDS), np.uint64), np.append(starts[1:], len(hashes)), 0
+    minima, ends, line = np.zeros((len(factors), len(starts)), np.uint64), np.append(starts[1:], len(hashes)), 0
     while line < len(starts):
         after = max(line + 1, int(np.searchsorted(ends, starts[line] + PIECE, side="right")))
         piece, begins = hashes[starts[line] : ends[after - 1]], starts[line:after] - starts[line]
         for k, factor in enumerate(factors):
-            band = keys[line:after, k // BAND_ROWS]
-            band[:] = mix(band ^ np.minimum.reduceat(piece * factor, begins))
+            minima[k, line:after] = np.minimum.reduceat(piece * factor, begins)
         line = after
-    return keys
+    keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64)[:, None], len(starts))
+    sketches = np.zeros(len(starts), np.uint64)
+    for k in range(len(factors)):
+        keys[k // BAND_ROWS] = mix(keys[k // BAND_ROWS] ^ minima[k])
+        sketches = (sketches << np.uint64(2)) | ((minima[k] >> np.uint64(20)) & np.uint64(3))
+    return keys.T, sketches
 
 
 def _signed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every line with its id (null if blank) and, where a task meets it first, its band keys."""
+    """Every line with its id (null if blank) and, where a task meets it first, its band keys and sketch."""
     seen = np.zeros(0, np.uint64)
     for batch in batches:
-        for part in slices(batch, "text"):
+        found = []
+        for part in slices(batch, "text", SIGNED_BYTES):
             hashes, borders, of_text = line_shingles(part.column("text"))
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes), dtype=np.uint64)])
             ids, filled = mix(sums[borders[1:]] - sums[borders[:-1]]), np.diff(borders) > 0
             new = np.zeros(len(ids), bool)
             new[np.unique(ids, return_index=True)[1]] = True
             new &= filled & ~np.isin(ids, seen)
-            seen = np.concatenate([seen, ids[new]])
-            keys = _band_keys(hashes, borders[:-1][filled])
+            found.append(ids[new])
+            keys, sketches = _signatures(hashes, borders[:-1][filled])
             rows = np.repeat(np.arange(len(part)), np.diff(of_text))
             real = pc.is_valid(part.column("text")).to_numpy(zero_copy_only=False)[rows]
             offsets = pa.array(np.concatenate([[0], np.cumsum(new * BANDS)]).astype(np.int32), mask=np.concatenate([~new, [False]]))
             bands = pa.ListArray.from_arrays(offsets, pa.array(keys[new[filled]].ravel().view(np.int64)))
+            held = np.zeros(len(ids), np.int64)
+            held[filled] = sketches.view(np.int64)
             numbers = (np.arange(len(ids)) - of_text[:-1][rows]).astype(np.int32)
-            columns = [part.column("doc_id").cast(pa.int64()).take(pa.array(rows)), part.column("row_key").take(pa.array(rows)), pa.array(numbers), pa.array(ids.view(np.int64), mask=~filled), bands]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "row_key", "line", "line_id", "bands"]).filter(pa.array(real))
+            columns = [part.column("doc_id").cast(pa.int64()).take(pa.array(rows)), part.column("row_key").take(pa.array(rows)), pa.array(numbers), pa.array(ids.view(np.int64), mask=~filled), bands, pa.array(held, mask=~new)]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "row_key", "line", "line_id", "bands", "sketch"]).filter(pa.array(real))
+        seen = np.unique(np.concatenate([seen, *found]))
 
 
 def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The lines of each band key that several lines have, some repeated; equal keys stand together."""
-    key, leader = None, 0
+    """The lines of each band key that have a partner with a similar sketch there; equal keys stand together.
+
+    A key's lines wait for the next batch, in case more follow, until there are too many to compare.
+    """
+    rows, large = np.zeros((3, 0), np.int64), None
     for batch in batches:
-        keys, ids = (batch.column(k).to_numpy() for k in range(2))
-        if not len(keys):
-            continue
-        begins = np.concatenate([[keys[0] != key], keys[1:] != keys[:-1]])
-        runs = np.cumsum(begins)
-        leaders = np.concatenate([[leader], ids[begins]])[runs]
-        key, leader = keys[-1], leaders[-1]
-        linked = leaders != ids
-        yield pa.RecordBatch.from_arrays([pa.array(np.tile(keys[linked], 2)), pa.array(np.concatenate([leaders[linked], ids[linked]]))], names=["grp", "line_id"])
+        rows = np.concatenate([rows, np.array([column.to_numpy() for column in batch.columns])], axis=1)
+        if rows.shape[1]:
+            last = np.searchsorted(rows[0], rows[0, -1]) if rows.shape[1] - np.searchsorted(rows[0], rows[0, -1]) <= SMALL_GROUP and rows[0, -1] != large else rows.shape[1]
+            yield _alike(rows[:, :last], large)
+            large = rows[0, -1] if last == rows.shape[1] else large
+            rows = rows[:, last:]
+    yield _alike(rows, large)
+
+
+def _alike(rows: np.ndarray, large: int | None) -> pa.RecordBatch:
+    """The keys and lines of ``rows`` that have a partner; all lines of large groups, such as that of the key ``large``."""
+    new = np.ones(rows.shape[1], bool)  # several tasks may have met a line first
+    new[1:] = (rows[:2, 1:] != rows[:2, :-1]).any(axis=0)
+    keys, ids, sketches = rows[:, new]
+    sizes = np.searchsorted(keys, keys, side="right") - np.searchsorted(keys, keys)
+    kept = (sizes > SMALL_GROUP) | (keys == large)
+    for lag in range(1, int(min(sizes.max(initial=0), SMALL_GROUP))):
+        first = np.flatnonzero(keys[lag:] == keys[:-lag])
+        differ = (sketches[first] ^ sketches[first + lag]).view(np.uint64)
+        near = first[np.bitwise_count((differ | (differ >> np.uint64(1))) & np.uint64(0x5555555555555555)) <= DIFFERENT]
+        kept[near] = kept[near + lag] = True
+    return pa.RecordBatch.from_arrays([pa.array(keys[kept]), pa.array(ids[kept])], names=["grp", "line_id"])
 
 
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -32,12 +32,15 @@ def packed_sets(column: pa.Array) -> list[np.ndarray]:
     return [np.frombuffer(tokens, np.int64) for tokens in column.to_pylist()]
 
 
-def linked_components(members: DataFrame, percent: int, block_tokens: int = BLOCK_TOKENS, sets_of: Callable[[pa.Array], list[np.ndarray]] = packed_sets) -> DataFrame:
+def linked_components(
+    members: DataFrame, percent: int, block_tokens: int = BLOCK_TOKENS, sets_of: Callable[[pa.Array], list[np.ndarray]] = packed_sets, orders: int = ORDERS
+) -> DataFrame:
     """Components of the sets in ``members`` whose Jaccard similarity is at least ``percent`` %.
 
     ``members`` has (grp long, id long, n long, tokens): candidate groups, set ids, set sizes (or more)
     and what ``sets_of`` turns into the sets, sorted 64-bit integers: their bytes, or a text, which takes less
-    room than its shingles. Only sets of one group are compared. A group too large for
+    room than its shingles. Only sets of one group are compared, in full once they share a prefix token under
+    each of ``orders`` token orders. A group too large for
     a task is dealt into blocks, and each pair of blocks is compared in a task of its own, so no link is lost.
     Returns (node, component) as ``components`` does.
     """
@@ -53,7 +56,7 @@ def linked_components(members: DataFrame, percent: int, block_tokens: int = BLOC
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in _groups(batches, sets_of):
-            found = spanning_links(ids, sets, percent)
+            found = spanning_links(ids, sets, percent, orders)
             if len(found):
                 yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
 
@@ -75,7 +78,7 @@ def _groups(batches: Iterator[pa.RecordBatch], sets_of: Callable[[pa.Array], lis
         yield np.array(ids), sets
 
 
-def spanning_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
+def spanning_links(ids: np.ndarray, sets: list[np.ndarray], percent: int, orders: int = ORDERS) -> np.ndarray:
     """Pairs of ids that join all sets connected by links (100 * intersection >= percent * union): at most one a set."""
     order = np.argsort([len(s) for s in sets], kind="stable")
     ids, sets = ids[order], [sets[i] for i in order]
@@ -83,7 +86,7 @@ def spanning_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.
     if len(sets) <= FEW:
         return _few_links(ids, sets, percent)
     tokens = np.unique(np.concatenate(sets), return_inverse=True)
-    prefixes = [_prefixes(mix(tokens[0].astype(np.uint64) + np.uint64(k + 1))[tokens[1]], tokens[1], sizes, percent) for k in range(ORDERS)] if len(sets) > 2 else []
+    prefixes = [_prefixes(mix(tokens[0].astype(np.uint64) + np.uint64(k + 1))[tokens[1]], tokens[1], sizes, percent) for k in range(orders)] if len(sets) > 2 else []
     tokens, borders = tokens[1], np.concatenate([[0], np.cumsum(sizes)])
     marks, root, found = np.zeros(int(tokens.max()) + 1, bool), np.arange(len(ids)), []
     for i in range(len(ids) - 1):

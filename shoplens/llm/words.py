@@ -15,12 +15,12 @@ MAX_ROWS = 1 << (64 - TOKEN_BITS)
 SLICE_BYTES = 4 << 20
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """The batch in pieces of about 4 MB of text, so that memory does not follow the batch's row count."""
+def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch in pieces of about ``limit`` bytes of text, so that memory does not follow the batch's row count."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     start, held = 0, 0
     for row, size in enumerate(sizes):
-        if row > start and (held + size > SLICE_BYTES or row - start >= MAX_ROWS - 1):
+        if row > start and (held + size > limit or row - start >= MAX_ROWS - 1):
             yield batch.slice(start, row - start)
             start, held = row, 0
         held += int(size)

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from shoplens.jobs.inputs import SILVER_SQL, silver
 from shoplens.operators import features, models, monitoring
-from shoplens.plans.tables import path_exists, table_location
+from shoplens.plans import registry
+from shoplens.plans.tables import table_location
 from shoplens.session import checkpoint_root, new_workspace
 
 MODEL_VERSION = "repurchase-spark-lr"
-REGISTRY_DDL = "data string, version string, location string, fitted_at timestamp"
 DRIFT_BASELINE = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 DRIFT_CURRENT = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
 DRIFT_FEATURES = ("recency_days", "frequency", "monetary")
@@ -44,47 +44,36 @@ def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.scale_features(features.training_set(silver(spark, data_dir)))
 
 
-def _registry(spark: SparkSession) -> str:
-    return f"{checkpoint_root(spark)}/model-registry"
-
-
-def _train(spark: SparkSession, data_dir: str) -> str:
-    """Trains on the events in ``data_dir`` and stores the model with its metrics; the registry then lists it."""
+def train_model(spark: SparkSession, data_dir: str, version: str) -> tuple[str, DataFrame]:
+    """Trains on the events in ``data_dir`` and stores the model with its parameters and metrics; returns its place and the metrics."""
     training = features.training_set(silver(spark, data_dir))
     model = models.fit_repurchase_model(training)
-    location = table_location(new_workspace(spark, "repurchase-model"), "models", MODEL_VERSION)
+    location = table_location(new_workspace(spark, "repurchase-model"), "models", version)
     models.save_model(model, location, models.holdout_quality(model, training))
-    entry = spark.createDataFrame([(data_dir, MODEL_VERSION, location)], "data string, version string, location string")
-    entry.withColumn("fitted_at", F.current_timestamp()).write.mode("append").parquet(_registry(spark))
-    return location
-
-
-def _latest_model(spark: SparkSession, data_dir: str) -> str | None:
-    """Where the newest model trained on ``data_dir`` lies."""
-    if not path_exists(spark, _registry(spark)):
-        return None
-    known = spark.read.schema(REGISTRY_DDL).parquet(_registry(spark))
-    latest = known.filter((F.col("data") == data_dir) & (F.col("version") == MODEL_VERSION)).agg(F.max_by("location", "fitted_at")).first()
-    return latest[0]
+    return location, spark.read.parquet(f"{location}/metrics").select("split", "rows", "positives", "auc")
 
 
 def fit_repurchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trains the repeat-purchase classifier on the train split; rows, positives and AUC per split.
 
-    The model, its parameters and these metrics are persisted together.
+    The model, its parameters and these metrics are persisted together, and batch scoring uses it from then on.
     """
-    return spark.read.parquet(f"{_train(spark, data_dir)}/metrics").select("split", "rows", "positives", "auc")
+    location, metrics = train_model(spark, data_dir, MODEL_VERSION)
+    registry.add_model(spark, data_dir, MODEL_VERSION, location, promoted=True)
+    return metrics
 
 
 def score_batch(spark: SparkSession, data_dir: str, as_of: dt.datetime = features.DEFAULT_AS_OF) -> DataFrame:
     """Scores every buyer with a purchase before ``as_of`` and stores the predictions.
 
-    Uses the newest model trained on the same folder, and trains one only if there is none.
+    Uses the live model of the same folder, and trains one only if there is none.
     """
-    model = models.load_model(_latest_model(spark, data_dir) or _train(spark, data_dir))
+    if not registry.live_model(spark, data_dir):
+        fit_repurchase_model(spark, data_dir)
+    version, location = registry.live_model(spark, data_dir)
     rows = features.training_set(silver(spark, data_dir), cutoff=as_of)
     predictions_at = new_workspace(spark, "repurchase-predictions")
-    models.score_batch(model, rows, MODEL_VERSION).write.parquet(predictions_at)
+    models.score_batch(models.load_model(location), rows, version).write.parquet(predictions_at)
     return spark.read.parquet(predictions_at).select("user_id", "probability")
 
 

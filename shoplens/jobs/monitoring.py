@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.jobs.inputs import table
-from shoplens.operators import monitoring
+from shoplens.jobs.inputs import SILVER_SQL, silver, table
+from shoplens.jobs.stored import stored_result
+from shoplens.operators import monitoring, outcomes
 from shoplens.plans.tables import table_location
 from shoplens.session import new_workspace
 
@@ -38,6 +39,18 @@ def metric_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
+LABELLED_DDL = (
+    "prediction_id bigint, model_version string, scored_at timestamp, user_id string, score double, orders bigint, spend double, "
+    "last_order timestamp, outcome int"
+)
+
+
+def label_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged prediction with the shopper's purchases before and within 30 days after it, written as a table."""
+    found = outcomes.label_predictions(table(spark, data_dir, "prediction_log"), silver(spark, data_dir))
+    return stored_result(found, "labelled_predictions", LABELLED_DDL, ("scored_at", "prediction_id"))
+
+
 # ---------------------------------------------------------------------------
 # Equivalent SQL (DuckDB).
 
@@ -128,3 +141,16 @@ checked AS (
 SELECT model_version, week, metric, CAST(value AS DOUBLE) AS value, threshold, direction FROM checked
 WHERE value IS NOT NULL AND threshold IS NOT NULL
   AND ((direction = 'min' AND value < threshold) OR (direction = 'max' AND value > threshold))"""
+
+LABEL_PREDICTIONS_SQL = "WITH" + SILVER_SQL + """,
+bought AS (SELECT user_id, user_session, event_time, CASE WHEN isnan(price) THEN 0 ELSE price END AS price FROM silver WHERE event_type = 'purchase'),
+before AS (
+  SELECT prediction_id, COUNT(DISTINCT (user_session, event_time)) AS orders, ROUND(SUM(price), 2) AS spend, MAX(event_time) AS last_order
+  FROM prediction_log p JOIN bought b ON b.user_id = p.user_id AND event_time < scored_at GROUP BY prediction_id
+),
+after AS (
+  SELECT DISTINCT prediction_id FROM prediction_log p JOIN bought b ON b.user_id = p.user_id AND event_time >= scored_at AND event_time < scored_at + INTERVAL 30 DAY
+)
+SELECT p.prediction_id, model_version, scored_at, user_id, score, CAST(COALESCE(orders, 0) AS BIGINT) AS orders, COALESCE(spend, 0) AS spend, last_order,
+       CASE WHEN scored_at + INTERVAL 30 DAY <= TIMESTAMP '2024-05-01' THEN CAST(a.prediction_id IS NOT NULL AS INTEGER) END AS outcome
+FROM prediction_log p LEFT JOIN before b USING (prediction_id) LEFT JOIN after a USING (prediction_id)"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.jobs.gold import DAILY_ENGAGEMENT_SQL
 from shoplens.jobs.inputs import SILVER_SQL, silver
-from shoplens.operators import baskets, engagement, performance, trends
+from shoplens.operators import baskets, engagement, forecast, performance, prices, trends
 
 DEFAULT_GRAIN = "week"
 
@@ -27,6 +27,16 @@ def transaction_summary(spark: SparkSession, data_dir: str, grain: str = DEFAULT
     return baskets.transaction_summary(silver(spark, data_dir), grain)
 
 
+def sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue per top-level category for the next four weeks, with a backtest over the last four."""
+    return forecast.sales_forecast(silver(spark, data_dir))
+
+
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From which day to which day each price of a product applied."""
+    return prices.price_history(silver(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Equivalent SQL (DuckDB), weekly grain.
 
@@ -68,3 +78,14 @@ SELECT CAST(date_trunc('week', event_time) AS DATE) AS period, CAST(COUNT(*) AS
        SUM(lines) / COUNT(*) AS avg_lines, CAST(COUNT(*) FILTER (WHERE distinct_products > 1) AS BIGINT) AS multi_line,
        ROUND(SUM(value), 2) AS revenue
 FROM txn GROUP BY 1"""
+
+PRODUCT_PRICE_HISTORY_SQL = "WITH" + SILVER_SQL + """,
+counts AS (
+  SELECT product_id, CAST(event_time AS DATE) AS date, price, COUNT(*) AS n FROM silver
+  WHERE price > 0 AND NOT isnan(price) AND NOT isinf(price) GROUP BY ALL
+),
+daily AS (SELECT * FROM counts QUALIFY row_number() OVER (PARTITION BY product_id, date ORDER BY n DESC, price) = 1),
+changes AS (SELECT *, lag(price) OVER (PARTITION BY product_id ORDER BY date) AS before FROM daily QUALIFY before IS NULL OR before <> price)
+SELECT product_id, date AS valid_from, CAST(lead(date) OVER (PARTITION BY product_id ORDER BY date) - INTERVAL 1 DAY AS DATE) AS valid_to,
+       price, price / before - 1 AS change
+FROM changes"""

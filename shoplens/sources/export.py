@@ -184,7 +184,7 @@ def export_to_bronze(
 def session_parameter(key: str = "ga_session_id") -> Column:
     """The integer event parameter ``key`` as text, e.g. a per-visit session id."""
     found = F.filter(F.col("event_params"), lambda p: p["key"] == F.lit(key))
-    return F.element_at(found, 1)["int_value"].cast("string")
+    return F.get(found, 0)["int_value"].cast("string")
 
 
 def ingest_export(export: DataFrame, first: str | dt.date = "20231101", last: str | dt.date = "20240131") -> tuple[DataFrame, DataFrame]:

@@ -1,9 +1,9 @@
 """Finds benchmark questions in documents, re-parameterised ones included.
 
-Numbers, names and units become typed placeholders, so a question with other values has the same template.
-Windows of the template are hashed and joined. Where they match, the values behind the placeholders must
-correspond one to one, as they do when someone has put new values into a question. Questions that stand in a
-text word by word are found besides, short ones and those made of names and numbers among them.
+Numbers and units become typed placeholders on both sides, and windows of these templates are hashed and joined. Each hit says where in a
+document a question would begin. There the whole question is laid over the text: its literal words must be there,
+and what stands in place of its numbers, units and names must correspond one to one, as it does when someone
+has put new values into a question.
 """
 
 from __future__ import annotations
@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.tables import BLANKS, small_side, stored
 
-# Words in a window, and how many words a document's next window is further on. Any 11 words of a question
-# in a row hold a whole window of the document.
-WINDOW, STEP = 8, 4
+# Words in a window, how many of them must be no placeholders, and how many words a document's next window is further on.
+# Any five words of a question in a row hold a window of the document. Questions shorter than a window are too common as phrases to tell.
+WINDOW, LITERALS, STEP = 4, 2, 2
 
-# Literal words that a window must have, and the share of a question's windows that must be found.
-LITERALS = 4
-COVERED = 0.5
+# Questions with fewer words must be there in full, others by this share of their words.
+SHORT, COVERED = 11, 0.5
 
 _UNITS = (
     "mm|cm|m|km|g|kg|mg|l|ml|s|ms|min|h|hours?|minutes?|seconds?|days?|weeks?|months?|years?|miles?|feet|foot|inch|inches|"
@@ -30,18 +29,20 @@ _UNITS = (
 def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, items): each row of ``documents`` that holds questions of ``benchmark``, with their ids in order.
 
-    A question counts as found when at least half of the windows that a copy must show are there and the values in its
-    placeholders correspond, or when all its words follow each other in the text. Case and punctuation don't matter.
-    Questions with fewer than 11 words are found in the second way only. Null and empty texts hold nothing. Rows of ``documents`` that repeat are each judged alike and listed once.
+    A question of 11 words or more counts as found where at least half of its words stand in their places, a shorter one where all do;
+    one of fewer than 5 words never does. Its numbers, units and names may be others, if each is replaced by the same value
+    throughout. Every occurrence is judged on its own. Case and punctuation don't matter. Texts are searched whole,
+    however long; null and empty ones hold nothing. Rows of ``documents`` that repeat are each judged alike and listed once.
     """
     hits = _found(documents, benchmark)
-    return hits.groupBy("doc_id", "row_key").agg(F.sort_array(F.collect_set("item_id")).alias("items")).select("doc_id", "items")
+    return hits.groupBy("row_key").agg(F.first("doc_id").alias("doc_id"), F.sort_array(F.collect_set("item_id")).alias("items")).select("doc_id", "items")
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` without the rows that hold a question of ``benchmark``; columns stay as they are."""
-    found = _found(documents, benchmark).select(F.col("row_key").alias("found_key")).distinct()
-    return documents.join(small_side(stored(found, "contaminated")), _row_key() == F.col("found_key"), "left_anti")
+    found = small_side(stored(_found(documents, benchmark).select("row_key").distinct(), "contaminated"))
+    held = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"), _row_key().alias("row_key"))
+    return held.join(found, "row_key", "left_anti").select(*(F.col(f"row.`{c}`") for c in documents.columns))
 
 
 def _row_key() -> Column:
@@ -49,63 +50,74 @@ def _row_key() -> Column:
 
 
 def _found(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """(doc_id, row_key, item_id) of the questions found, some repeated."""
-    return _alike(documents, benchmark).union(_copied(documents, benchmark))
+    """(doc_id, row_key, item_id) of the questions found."""
+    items = benchmark.where("item_id is not null").select("item_id", _words(F.col("text")).alias("own"), typed("text").alias("typed"), template("text").alias("template"))
+    items = stored(items.where(F.size("own") >= WINDOW + STEP - 1), "benchmark-words")
+    told = F.exists(F.sequence(F.lit(0), F.size("own") - WINDOW), lambda i: _literals("typed", i) >= LITERALS)
+    found = _occurrences(documents, items.where(told), "typed")
+    # A question such as a number series has no window to tell it by but its own values.
+    series = items.where(~told)
+    return found if series.isEmpty() else found.union(_occurrences(documents, series, "own"))
+
+
+def _occurrences(documents: DataFrame, items: DataFrame, words: str) -> DataFrame:
+    """The questions of ``items`` that a window of ``words``, with typed placeholders or their own values, leads to."""
+    places = F.filter(F.sequence(F.lit(0), F.size("own") - WINDOW), lambda i: (_literals("typed", i) >= LITERALS) | F.lit(words == "own"))
+    anchors = items.select("item_id", F.explode(F.transform(places, lambda i: F.struct(i.alias("at"), _window(words, i).alias("hash")))).alias("w"))
+    anchors = stored(anchors.select("item_id", "w.hash", F.col("w.at").alias("item_at")), "benchmark-windows")
 
+    texts = documents.select("doc_id", "text", _row_key().alias("row_key"))
+    hashed = texts.select("row_key", (typed("text") if words == "typed" else _words(F.col("text"))).alias(words))
+    # A filter on the number of words would be moved below the split and make it run twice.
+    steps = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(0), F.size(words) - WINDOW, F.lit(STEP)))
+    hashed = hashed.select("row_key", F.posexplode(F.transform(steps, lambda i: _window(words, i))).alias("step", "hash"))
+    starts = hashed.join(small_side(anchors), "hash").select("row_key", "item_id", (F.col("step") * STEP - F.col("item_at")).alias("start")).distinct()
+    starts = stored(starts.groupBy("row_key").agg(F.collect_list(F.struct("item_id", "start")).alias("starts")), "window-hits")
 
-def _copied(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """(doc_id, row_key, item_id) of the questions whose words all follow each other in a text."""
-    items = benchmark.where("item_id is not null").select("item_id", _words(F.col("text")).alias("own")).where("own[0] != ''")
-    # Of a long question's first four windows a document's windows hit one; a short question is a window of its own.
-    long = F.size("own") >= WINDOW + STEP - 1
-    places = F.when(long, F.sequence(F.lit(1), F.lit(STEP))).otherwise(F.array(F.lit(1)))
-    width = F.when(long, WINDOW).otherwise(F.size("own"))
-    anchors = items.select("item_id", "own", F.explode(F.transform(places, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice("own", i, width)).alias("hash")))).alias("w"))
-    anchors = stored(anchors.select("w.hash", "item_id", F.col("w.at").alias("item_at"), "own"), "benchmark-anchors")
-    short = sorted(row[0] for row in items.where(~long).select(F.size("own")).distinct().collect())
+    # Only documents with a hit are read again.
+    held = texts.join(small_side(starts), "row_key").select("doc_id", "row_key", "starts", _words(F.col("text")).alias("words"))
+    laid = held.select("doc_id", "row_key", "words", F.explode("starts").alias("hit")).select("doc_id", "row_key", "words", "hit.*").join(small_side(items), "item_id")
+    pairs = F.transform("own", lambda word, i: F.struct(word.alias("item"), F.get("words", F.col("start") + i).alias("own"), F.get("template", i).alias("kind")))
+    laid = laid.select("doc_id", "row_key", "item_id", pairs.alias("pairs"))
+    return laid.where(_copied("pairs") | _reworked("pairs")).select("doc_id", "row_key", "item_id").distinct()
 
-    def hashes(length: int, step: int) -> Column:
-        starts = F.when(F.size("words") >= length, F.sequence(F.lit(1), F.size("words") - length + 1, F.lit(step))).otherwise(F.slice(F.array(F.lit(1)), 1, 0))
-        return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice("words", i, length)).alias("hash")))
 
-    texts = documents.select("doc_id", "text", _row_key().alias("row_key"))
-    hashed = texts.select("row_key", _words(F.col("text")).alias("words"))
-    hashed = hashed.select("row_key", F.explode(F.concat(hashes(WINDOW, STEP), *(hashes(n, 1) for n in short))).alias("w")).select("row_key", "w.hash", "w.at")
-    starts = hashed.join(small_side(anchors), "hash").select("row_key", "item_id", (F.col("at") - F.col("item_at") + 1).alias("start"), "own").where("start > 0").distinct()
-    hits = stored(starts.groupBy("row_key").agg(F.collect_list(F.struct("item_id", "start", "own")).alias("hits")), "anchor-hits")
-    held = texts.join(small_side(hits), "row_key").select("doc_id", "row_key", "hits", _words(F.col("text")).alias("words"))
-    whole = F.filter("hits", lambda h: F.slice("words", h["start"], F.size(h["own"])) == h["own"])
-    return held.select("doc_id", "row_key", F.explode(F.array_distinct(F.transform(whole, lambda h: h["item_id"]))).alias("item_id"))
-
-
-def _alike(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """(doc_id, row_key, item_id) of the questions whose template is found with values that correspond."""
-    items = benchmark.where("item_id is not null").select("item_id", _words(F.col("text")).alias("own"), template("text").alias("words"))
-    literal = lambda i: F.size(F.filter(F.slice("words", i, WINDOW), lambda w: ~w.startswith("<"))) >= LITERALS
-    items = items.where(F.size("words") >= WINDOW + STEP - 1).withColumn("places", F.filter(F.sequence(F.lit(1), F.size("words") - WINDOW + 1), literal))
-    # A copy shows every fourth of these windows; which ones depends on its place in the document.
-    least = F.array_min(F.transform(F.sequence(F.lit(0), F.lit(STEP - 1)), lambda r: F.size(F.filter("places", lambda i: i % STEP == r))))
-    windows = items.select("item_id", "own", least.alias("least"), F.explode(F.transform("places", lambda i: F.struct(i.alias("at"), F.slice("words", i, WINDOW).alias("words")))).alias("w"))
-    windows = stored(windows.select(F.xxhash64("w.words").alias("hash"), "item_id", F.col("w.at").alias("item_at"), F.slice("own", F.col("w.at"), WINDOW).alias("item_words"), "least"), "benchmark-windows")
+def _window(words: str, start: Column) -> Column:
+    return F.xxhash64(*(F.get(words, start + k) for k in range(WINDOW)))
 
-    texts = documents.select("doc_id", "text", _row_key().alias("row_key"))
-    hashed = texts.select("row_key", template("text").alias("words")).where(F.size("words") >= WINDOW)
-    steps = F.sequence(F.lit(1), F.size("words") - WINDOW + 1, F.lit(STEP))
-    hashed = hashed.select("row_key", F.posexplode(F.transform(steps, lambda i: F.xxhash64(F.slice("words", i, WINDOW)))).alias("step", "hash"))
-    hits = hashed.join(small_side(windows.select("hash").distinct()), "hash").distinct()
-    hits = stored(hits.groupBy("row_key").agg(F.collect_list(F.struct("hash", (F.col("step") * STEP + 1).alias("at"))).alias("hits")), "window-hits")
-
-    # Only documents with a hit are read again, for the values behind the placeholders.
-    held = texts.join(small_side(hits), "row_key").select("doc_id", "row_key", "hits", _words(F.col("text")).alias("words"))
-    held = held.select("doc_id", "row_key", F.explode(F.transform("hits", lambda h: F.struct(h["hash"].alias("hash"), F.slice("words", h["at"], WINDOW).alias("words")))).alias("hit"))
-    pairs = held.select("doc_id", "row_key", F.col("hit.hash").alias("hash"), "hit.words").join(small_side(windows), "hash")
-    values = F.filter(F.arrays_zip(F.col("item_words").alias("item"), F.col("words").alias("own")), lambda p: p["item"] != p["own"])
-    same = F.filter(F.arrays_zip(F.col("item_words").alias("item"), F.col("words").alias("own")), lambda p: p["item"].rlike("[0-9]"))
-    grouped = pairs.groupBy("doc_id", "row_key", "item_id").agg(
-        F.first("least").alias("least"), F.count_distinct("item_at").alias("windows"), F.array_distinct(F.flatten(F.collect_set(F.array_union(values, same)))).alias("values")
+
+def _literals(words: str, start: Column) -> Column:
+    return sum((F.when(F.get(words, start + k).startswith("<"), 0).otherwise(1) for k in range(WINDOW)), F.lit(0))
+
+
+def _enough(count: Column, words: Column, pairs: str) -> Column:
+    return count >= F.when(F.size(pairs) < SHORT, words).otherwise(F.ceil(words * COVERED))
+
+
+def _copied(pairs: str) -> Column:
+    """So many of the question's words follow each other in their places, its values included."""
+    runs = F.aggregate(
+        pairs, F.struct(F.lit(0).alias("now"), F.lit(0).alias("most")),
+        lambda run, p: F.struct(F.when(p["item"] == p["own"], run["now"] + 1).otherwise(0).alias("now"), F.greatest(run["most"], F.when(p["item"] == p["own"], run["now"] + 1).otherwise(0)).alias("most")),
     )
-    one_to_one = (F.size(F.array_distinct("values.item")) == F.size("values")) & (F.size(F.array_distinct("values.own")) == F.size("values"))
-    return grouped.where((F.col("windows") >= F.greatest(F.lit(1), F.ceil(COVERED * F.col("least")))) & one_to_one).select("doc_id", "row_key", "item_id")
+    return _enough(runs["most"], F.size(pairs), pairs)
+
+
+def _reworked(pairs: str) -> Column:
+    """The literal words stand in their places, and the values between them correspond."""
+    literal = F.filter(pairs, lambda p: ~p["kind"].startswith("<"))
+    slots = F.filter(pairs, lambda p: p["kind"].startswith("<"))
+    values = F.array_distinct(F.transform(slots, lambda p: F.struct(p["item"], p["own"])))
+    one_to_one = (F.size(F.array_distinct(values["item"])) == F.size(values)) & (F.size(F.array_distinct(values["own"])) == F.size(values))
+    numbers = F.forall(slots, lambda p: F.coalesce((p["kind"] == "<number>") == p["own"].rlike("[0-9]"), F.lit(False)))
+    equal = F.size(F.filter(literal, lambda p: p["item"] == p["own"]))
+    return (F.size(literal) >= WINDOW) & _enough(equal, F.size(literal), pairs) & one_to_one & numbers
+
+
+def typed(column: str) -> Column:
+    """The words of a text in lower case without punctuation, with <number> and <unit> for values."""
+    text = F.coalesce(column, F.lit(""))
+    return _split(F.when(text.rlike("[0-9]"), _measured(text)).otherwise(text))
 
 
 def template(column: str) -> Column:
@@ -115,9 +127,12 @@ def template(column: str) -> Column:
     """
     text = F.coalesce(column, F.lit(""))
     named = F.regexp_replace(text, rf"(?<=[^.!?:{BLANKS}]\x20)\p{{Lu}}[^{BLANKS}]*+", "<name>")
-    numbered = F.regexp_replace(named, rf"(?<![^{BLANKS}])[^0-9{BLANKS}]*+[0-9][^{BLANKS}]*+", "<number>")
-    measured = F.regexp_replace(numbered, rf"(?i)(?<=<number>\x20)(?:{_UNITS})(?![^{BLANKS}.,;:!?)])", "<unit>")
-    return _split(F.when(text.rlike("[0-9]"), measured).otherwise(named))
+    return _split(F.when(text.rlike("[0-9]"), _measured(named)).otherwise(named))
+
+
+def _measured(text: Column) -> Column:
+    numbered = F.regexp_replace(text, rf"(?<![^{BLANKS}])[^0-9{BLANKS}]*+[0-9][^{BLANKS}]*+", "<number>")
+    return F.regexp_replace(numbered, rf"(?i)(?<=<number>\x20)(?:{_UNITS})(?![^{BLANKS}.,;:!?)])", "<unit>")
 
 
 def _words(text: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.jobs.inputs import BRONZE_SQL, SILVER_SQL, bronze, export_events, shop_events, silver, table
+from shoplens.jobs.stored import warehouse
 from shoplens.operators import clean, quality
 from shoplens.plans import loads
 from shoplens.plans.tables import append_table, overwrite_table, read_typed, reset_table, table_location
@@ -43,8 +44,7 @@ def restartable_file_load(spark: SparkSession, data_dir: str, files_before_stop:
 
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver from bronze, validated, written co-located by its keys and read back."""
-    root = new_workspace(spark, "clean-events")
-    location = table_location(root, "silver", "events")
+    location = table_location(warehouse(spark), "silver", "events")
     overwrite_table(silver(spark, data_dir), location, SILVER_DDL, cluster_keys=CLUSTER_KEYS["silver"], required=REQUIRED_COLUMNS)
     return read_typed(spark, location, SILVER_DDL)
 
@@ -92,7 +92,7 @@ def export_ingest(spark: SparkSession, data_dir: str, first: str = "20231101", l
     Days without rows are written to a shard report beside bronze; the job
     fails when no shard in the range has rows.
     """
-    root = new_workspace(spark, "export-ingest")
+    root = warehouse(spark)
     rows, shards = export.ingest_export(export_events(spark, data_dir), first, last)
     export.missing_shards(shards).write.mode("overwrite").parquet(table_location(root, "bronze", "missing_export_shards"))
     location = table_location(root, "bronze", "events")

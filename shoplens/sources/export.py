@@ -203,11 +203,3 @@ def ingest_export(export: DataFrame, first: str | dt.date = "20231101", last: st
 def missing_shards(shards: DataFrame) -> DataFrame:
     """Shard days of a scan report that had no rows."""
     return shards.filter(~F.col("present")).select("day", "shard")
-
-
-def union_frames(frames: Sequence[DataFrame]) -> DataFrame:
-    """Concatenates frames by column name, keeping duplicates."""
-    result = frames[0]
-    for frame in frames[1:]:
-        result = result.unionByName(frame)
-    return result

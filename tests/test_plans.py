@@ -12,6 +12,7 @@ from shoplens.plans import incremental, layers, loads
 from shoplens.plans.tables import append_table, overwrite_table, read_typed, reset_table
 from shoplens.schemas import BRONZE_DDL, SILVER_DDL
 from shoplens.sources.csv_files import read_event_csv
+from shoplens.sources.tables import preview, register_view
 
 # Made-up deliveries: the golden rows split over three files, with one
 # January row arriving late in the March file.
@@ -148,3 +149,10 @@ def test_pairs_of_one_day_spread_over_files(spark):
     location = scratch_dir() + "/pairs"
     write_clustered(pairs, location, CLUSTER_KEYS["basket_pair_counts"], partitions=8)
     assert len(spark.read.parquet(location).inputFiles()) == 8
+
+
+def test_views_answer_sql_and_previews_are_short(spark, golden):
+    view = register_view(golden, "golden_events")
+    assert spark.sql("SELECT COUNT(*) AS n FROM golden_events WHERE event_type = 'purchase'").first()["n"] == view.filter("event_type = 'purchase'").count()
+    assert preview(view, 3).count() == 3
+    assert preview(view.limit(2)).count() == 2

@@ -225,6 +225,9 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _line_sets(lines: pa.Array) -> list[np.ndarray]:
     """The shingle set of each line."""
-    hashes, borders, _ = line_shingles(lines)
-    tokens, ends = distinct_tokens(np.repeat(np.arange(len(lines), dtype=np.uint64), np.diff(borders)), hashes, len(lines))
-    return np.split(tokens, ends[1:-1])
+    found = []
+    for part in slices(pa.RecordBatch.from_arrays([lines], names=["line"]), "line", SIGNED_BYTES):
+        hashes, borders, _ = line_shingles(part.column(0))
+        tokens, ends = distinct_tokens(np.repeat(np.arange(len(part), dtype=np.uint64), np.diff(borders)), hashes, len(part))
+        found += np.split(tokens, ends[1:-1])
+    return found

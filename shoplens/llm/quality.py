@@ -26,6 +26,9 @@ BINS = 400
 
 # Shares of these characters in the text, beside upper-case letters, digits and bytes beyond ASCII.
 MARKS = ["!", "?", "|", ".", ",", "#$%&*@^~", "<>{}[]\\/=_", "\n", " "]
+
+# Text whose statistics are taken at a time; the arrays over its characters take many times as much.
+PART_BYTES = 1 << 20
 STATISTICS = len(MARKS) + 9
 
 
@@ -127,7 +130,7 @@ def good_documents(documents: DataFrame, model: QualityModel, threshold: float =
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", PART_BYTES):
                 yield part.filter(pa.array(model.score(text_statistics(part.column("text"))) >= threshold))
 
     return documents.mapInArrow(keep, documents.schema)
@@ -139,7 +142,7 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", PART_BYTES):
             rows = text_statistics(part.column("text"))
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * STATISTICS), pa.array(rows.ravel()))
             yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), lists], names=["doc_id", "statistics"])

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.jobs.gold import DAILY_ENGAGEMENT_SQL
 from shoplens.jobs.inputs import SILVER_SQL, silver
-from shoplens.operators import baskets, engagement, forecast, performance, prices, trends
+from shoplens.jobs.stored import stored_result
+from shoplens.operators import baskets, brands, engagement, forecast, performance, prices, trends
 
 DEFAULT_GRAIN = "week"
 
@@ -37,6 +38,11 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_history(silver(spark, data_dir))
 
 
+def standard_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes and returns the table that maps every spelling of a brand to one standard spelling."""
+    return stored_result(brands.standard_brands(silver(spark, data_dir)), "standard_brands", brands.BRANDS_DDL, cluster_keys=["brand"])
+
+
 # ---------------------------------------------------------------------------
 # Equivalent SQL (DuckDB), weekly grain.
 

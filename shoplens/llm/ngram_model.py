@@ -179,7 +179,7 @@ def _merge_pairs(table: pa.Table, folder: str, shards: int) -> pa.Table:
     keys = _pair(before, words)
     at, counts = _counted(keys, _joined(table, "counts", np.uint32).astype(np.int64))
     _save(folder, f"pairs-{shard}", keys[at])
-    _save(folder, f"pair-counts-{shard}", counts.astype(np.uint32))
+    _save(folder, f"pair-counts-{shard}", counts.astype(np.min_scalar_type(int(counts.max()))))  # as wide as the largest count needs
     before, words = before[at], words[at]
     first, _ = _counted(before)
     order = np.argsort(before, kind="stable")

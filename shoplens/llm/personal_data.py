@@ -43,6 +43,9 @@ _CUES = r"(?i)\b(call|phone|tel|fax|mobile|contact|mail|write|card|visa|pay|addr
 TRAINING_ROWS = 20_000
 PRECISION = 0.98
 
+# So many matches of a text are placed together, then moved as one: no list grows match by match in a text that has very many.
+RUN = 128
+
 _SPAN = "array<struct<start: int, stop: int, found: string, before: string>>"
 FEATURES = ("length", "digits", "groups", "dots", "dashes", "blanks", "plus", "bracket", "at", "luhn", "cue", "address")
 
@@ -57,11 +60,23 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     base = F.concat(*(_strict(text, kind) for kind in KINDS))
     loose = F.concat(*(_loose(text, form) for form in _LOOSE))
     rows = stored(documents.select("doc_id", F.monotonically_increasing_id().alias("row"), base.alias("base"), loose.alias("loose")), "personal-data")
-    proposals = rows.where(F.size("loose") > 0).select("row", "base", F.explode("loose").alias("m")).select("row", "m", _features(F.col("m")).alias("f"), F.exists("base", lambda s: _overlap(s, F.col("m"))).cast("double").alias("label"))
-    added = _selected(proposals.select("row", "m", "f.*", "label"))
+    added = _selected(stored(_proposals(rows.where(F.size("loose") > 0)), "proposals"))
     return rows.join(small_side(added), "row", "left").select("doc_id", F.array_sort(F.concat("base", F.coalesce("added", F.slice("base", 1, 0))), _order).alias("spans"))
 
 
+def _proposals(rows: DataFrame) -> DataFrame:
+    """row, m (start, stop, form), features, and label: 1 if a base span overlaps the proposal.
+
+    Going through a text's spans by place, the furthest end of the base spans begun so far tells that.
+    """
+    form = "struct<start: int, stop: int, found: string, before: string, form: string>"
+    begun = F.transform("base", lambda s: F.struct(s["start"].alias("at"), s["stop"].alias("reach"), F.lit(None).cast(form).alias("m")))
+    ended = F.transform("loose", lambda m: F.struct((m["stop"] - 1).alias("at"), F.lit(None).cast("int").alias("reach"), m.alias("m")))
+    placed = rows.select("row", F.inline(F.concat(begun, ended))).withColumn("reach", F.max("reach").over(Window.partitionBy("row").orderBy("at")))
+    label = F.coalesce(F.col("reach") > F.col("m.start"), F.lit(False)).cast("double")
+    return placed.where("m is not null").select("row", F.struct("m.start", "m.stop", "m.form").alias("m"), _features(F.col("m")).alias("f"), label.alias("label")).select("row", "m", "f.*", "label")
+
+
 def _order(a: Column, b: Column) -> Column:
     """By kind as listed, then start."""
     place = [F.array_position(F.array(*map(F.lit, KINDS)), s["kind"]) * 2**40 + s["start"] for s in (a, b)]
@@ -79,8 +94,18 @@ def _matches(text: Column, pattern: str, hint: str) -> Column:
         item = F.struct(begin.alias("start"), end.alias("stop"), pair["found"].alias("found"), F.right(pair["gap"], F.lit(30)).alias("before"))
         return F.struct(end.alias("at"), F.when(pair["found"].isNull(), state["out"]).otherwise(F.concat(state["out"], F.array(item))).alias("out"))
 
+    def move(state: Column, run: Column) -> Column:
+        moved = F.transform(run["out"], lambda m: F.struct((m["start"] + state["at"]).alias("start"), (m["stop"] + state["at"]).alias("stop"), m["found"].alias("found"), m["before"].alias("before")))
+        return F.struct((state["at"] + run["at"]).alias("at"), F.concat(state["out"], F.array(moved)).alias("out"))
+
+    def runs(pairs: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.size(pairs) - 1) / RUN).cast("int"))
+        return F.transform(numbers, lambda i: F.aggregate(F.slice(pairs, i * RUN + 1, F.lit(RUN)), start, place))
+
     pairs = F.zip_with(gaps, found, lambda g, f: F.struct(g.alias("gap"), f.alias("found")))
-    return F.when(text.rlike(hint), F.aggregate(pairs, start, place)["out"]).otherwise(F.from_json(F.lit("[]"), _SPAN))
+    placed = F.get(F.transform(F.array(pairs), runs), F.lit(0))  # as a variable, the pairs are made once and not for each run
+    first = F.struct(F.lit(0).alias("at"), F.from_json(F.lit("[]"), f"array<{_SPAN}>").alias("out"))
+    return F.when(text.rlike(hint), F.flatten(F.aggregate(placed, first, move)["out"])).otherwise(F.from_json(F.lit("[]"), _SPAN))
 
 
 def _strict(text: Column, kind: str) -> Column:
@@ -111,10 +136,6 @@ def _luhn(text: Column) -> Column:
     return F.aggregate(values, F.lit(0), lambda total, v: total + v) % 10 == 0
 
 
-def _overlap(a: Column, b: Column) -> Column:
-    return (a["start"] < b["stop"]) & (b["start"] < a["stop"])
-
-
 def _features(m: Column) -> Column:
     """Format and context of a proposal as numbers."""
     found = m["found"]
@@ -130,21 +151,19 @@ def _features(m: Column) -> Column:
 def _selected(proposals: DataFrame) -> DataFrame:
     """(row, added): the proposals that the trees take and no base span covers."""
     unsure = proposals.where("label = 0")
-    sample = stored(proposals.orderBy(F.xxhash64("row", "m.start"), "m.start").limit(TRAINING_ROWS).select("row", *FEATURES, "label"), "proposals")
+    fold, place = F.pmod(F.xxhash64("row"), F.lit(4)), F.xxhash64("row", "m.start")
+    sample = stored(proposals.where(fold != 0).orderBy(place, "m.start").limit(TRAINING_ROWS).select(place.alias("place"), *FEATURES, "label"), "training-proposals")
     nothing = unsure.limit(0).groupBy("row").agg(F.collect_list(F.struct("m.start", "m.stop", F.lit("").alias("kind"), F.lit(False).alias("base"))).alias("added"))
     if sample.select("label").distinct().count() < 2:
         return nothing
     # A sign that only strict patterns ask for would tell the answer, so the trees don't see it.
     vector = VectorAssembler(inputCols=[f for f in FEATURES if f not in ("plus", "at")], outputCol="vector")
     trees = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=8, maxDepth=4, seed=1)
-    fold = F.pmod(F.xxhash64("row"), F.lit(4))
-    learnt = vector.transform(sample.where(fold != 0)).select("vector", "label").coalesce(1)
-    if learnt.select("label").distinct().count() < 2:
-        return nothing
-    model = trees.fit(learnt)
+    model = trees.fit(vector.transform(sample).select("vector", "label").coalesce(1))
     chance = vector_to_array("probability")[1]
-    # The lowest threshold from which on enough of the held-out proposals are confirmed ones.
-    bins = model.transform(vector.transform(sample.where(fold == 0))).groupBy(F.floor(chance * 100).alias("bin")).agg(F.count("*").alias("n"), F.sum("label").alias("good")).orderBy(F.desc("bin")).collect()
+    # The lowest threshold from which on enough of the proposals that the trees did not learn from are confirmed ones.
+    unseen = proposals.where((fold == 0) | (place > sample.agg(F.max("place")).first()[0]))
+    bins = model.transform(vector.transform(unseen)).groupBy(F.floor(chance * 100).alias("bin")).agg(F.count("*").alias("n"), F.sum("label").alias("good")).orderBy(F.desc("bin")).collect()
     threshold, n, good = 2.0, 0, 0.0
     for row in bins:
         n, good = n + row["n"], good + row["good"]

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import components
@@ -31,20 +31,48 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
     none and link with nothing. Rows that repeat a doc_id are kept, each judged by its own text; a null
     doc_id is never a component's id unless no member has another. Other columns are ignored.
     """
-    texts = documents.select("doc_id", "text")
-    sets = stored(texts.mapInArrow(lambda batches: _sets(batches, shingle_words), "doc_id long, n_shingles long, set_id long"), "shingle-sets")
-    groups = candidate_groups(texts, shingle_words, percent)
-    members = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(groups, "set_id")
-    members = stored(members.select("doc_id", F.col("set_id").alias("wanted"), "grp"), "shingle-members")
-    held = texts.join(small_side(members), "doc_id").mapInArrow(lambda batches: _members(batches, shingle_words), "grp long, id long, n long, tokens binary")
-    linked = linked_components(held, percent).select(F.col("node").alias("set_id"), "component")
-    classed = sets.join(linked, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    classed = _classed(documents, shingle_words, percent)
     least = classed.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("least"), F.count("*").alias("rows")).where("rows > 1")
     return classed.join(least, (classed["component"] == least["component"]) & (classed["n_shingles"] > 0), "left").select(
         "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id")
     )
 
 
+def distinct_documents(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` with one row of each group that ``similar_documents`` links; columns stay as they are.
+
+    The row with the least doc_id stays, one without an id only if no row of the group has any. Rows are told apart by
+    doc_id and text, so another text under a removed row's id stays, and of rows that repeat both one stays. Texts without
+    words all stay.
+    """
+    filled = _classed(documents, shingle_words, percent).where("n_shingles > 0").select("component", "doc_id", "row_key")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row_key"))["row_key"]
+    leaders = filled.groupBy("component").agg(first.alias("leader"), F.count("*").alias("rows")).where("rows > 1")
+    copies = filled.join(leaders, "component").groupBy("row_key").agg(F.max(F.col("row_key") == F.col("leader")).alias("stays"), F.count("*").alias("times"))
+    copies = stored(copies.where("times > 1 or not stays").select("row_key", "stays"), "document-copies")
+    rows = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"), _row_key().alias("row_key"))
+    kept, repeated = rows.join(small_side(copies), "row_key", "left_anti"), copies.where("stays")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(rows.join(small_side(repeated), "row_key", "left_semi").dropDuplicates(["row_key"]))
+    return kept.select(*(F.col(f"row.`{c}`") for c in documents.columns))
+
+
+def _row_key() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
+def _classed(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """doc_id, row_key, n_shingles, set_id and component, the id of one of the sets that links reach, of every row."""
+    texts = documents.select("doc_id", "text", _row_key().alias("row_key"))
+    sets = stored(texts.mapInArrow(lambda batches: _sets(batches, shingle_words), "doc_id long, row_key long, n_shingles long, set_id long"), "shingle-sets")
+    groups = candidate_groups(texts.select("text"), shingle_words, percent)
+    members = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("row_key").alias("row_key")).join(groups, "set_id")
+    members = stored(members.select("row_key", F.col("set_id").alias("wanted"), "grp"), "shingle-members")
+    held = texts.select("text", "row_key").join(small_side(members), "row_key").mapInArrow(lambda batches: _members(batches, shingle_words), "grp long, id long, n long, tokens binary")
+    linked = linked_components(held, percent).select(F.col("node").alias("set_id"), "component")
+    return sets.join(linked, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+
+
 def candidate_groups(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """(set_id, grp) of the shingle sets that share a prefix token of the first order, directly or through others."""
     classes = max(1, 60 // (100 - percent)) if percent < 100 else 60
@@ -70,7 +98,7 @@ def _sets(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordB
     for batch in batches:
         for part in slices(batch, "text"):
             tokens, borders = shingle_sets(part.column("text"), length)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), pa.array(np.diff(borders)), pa.array(set_ids(tokens, borders))], names=["doc_id", "n_shingles", "set_id"])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), part.column("row_key"), pa.array(np.diff(borders)), pa.array(set_ids(tokens, borders))], names=["doc_id", "row_key", "n_shingles", "set_id"])
 
 
 def _first_tokens(batches: Iterator[pa.RecordBatch], length: int, percent: int, classes: int) -> Iterator[pa.RecordBatch]:
@@ -95,10 +123,16 @@ def _first_tokens(batches: Iterator[pa.RecordBatch], length: int, percent: int,
 
 
 def _members(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The wanted sets. Rows that repeat both id and text share a key; a task gives their set once."""
+    seen: set[int] = set()
     for batch in batches:
         for part in slices(batch, "text"):
             tokens, borders = shingle_sets(part.column("text"), length)
             ids = set_ids(tokens, borders)
-            right = np.flatnonzero(ids == part.column("wanted").to_numpy(zero_copy_only=False))  # a repeated doc_id may have another text
+            right = []
+            for i, wanted in enumerate(part.column("wanted").to_pylist()):
+                if ids[i] == wanted and wanted not in seen:
+                    seen.add(wanted)
+                    right.append(i)
             packed = pa.array([tokens[borders[i] : borders[i + 1]].tobytes() for i in right], pa.binary())
-            yield pa.RecordBatch.from_arrays([part.column("grp").take(pa.array(right)), pa.array(ids[right]), pa.array(np.diff(borders)[right]), packed], names=["grp", "id", "n", "tokens"])
+            yield pa.RecordBatch.from_arrays([part.column("grp").take(pa.array(right, pa.int64())), pa.array(ids[right]), pa.array(np.diff(borders)[right]), packed], names=["grp", "id", "n", "tokens"])

@@ -1,5 +1,6 @@
 """Table writes: whole-layer refresh, restartable loads, incremental merge and write guards."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -88,6 +89,15 @@ def test_restartable_load_loads_each_file_once(spark, deliveries):
     assert _same(loads.read_bronze(spark, location), to_bronze(deliveries))
 
 
+def test_recomputed_days_are_read_from_their_own_folders(spark, deliveries):
+    root = scratch_dir()
+    incremental.merge_new_files(deliveries, root + "/store", root + "/gold", root + "/ledger")
+    day = dt.date(2024, 1, 31)
+    rows = incremental.read_days(spark, root + "/store", incremental.SILVER_STORE_DDL, [day])
+    assert rows.count() > 0 and all("/date=2024-01-31/" in f for f in rows.inputFiles())
+    assert {r["date"] for r in rows.collect()} == {day}
+
+
 def test_incremental_merge_matches_full_rebuild_with_restart(spark, deliveries):
     root = scratch_dir()
     store, gold, ledger = root + "/store", root + "/gold", root + "/ledger"

@@ -89,6 +89,16 @@ def test_restartable_load_loads_each_file_once(spark, deliveries):
     assert _same(loads.read_bronze(spark, location), to_bronze(deliveries))
 
 
+def test_restartable_load_commits_several_files_at_once(spark, deliveries, monkeypatch):
+    root, written = scratch_dir(), []
+    write = loads.write_files
+    monkeypatch.setattr(loads, "write_files", lambda *args: written.append(1) or write(*args))
+    names = loads.load_files_restartable(deliveries, root + "/bronze", root + "/ledger", files_per_commit=2)
+    assert len(names) == 3 and len(written) == 2
+    report = {r["source_file"]: r["rows_loaded"] for r in loads.load_report(spark, root + "/ledger").collect()}
+    assert report == {name: to_bronze(deliveries.filter(F.col("source_file") == name)).count() for name in names}
+
+
 def test_recomputed_days_are_read_from_their_own_folders(spark, deliveries):
     root = scratch_dir()
     incremental.merge_new_files(deliveries, root + "/store", root + "/gold", root + "/ledger")

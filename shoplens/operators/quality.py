@@ -33,16 +33,18 @@ def late_arrivals(events: DataFrame) -> DataFrame:
     )
 
 
-def _row_identity(columns: Sequence[str]) -> list[F.Column]:
-    # Grouping already treats NULLs as equal and all NaNs as one value.
-    return [F.col(c) for c in columns]
-
-
 def duplicate_events(events: DataFrame) -> DataFrame:
-    """Row values that occur more than once, compared on every column, with their copy count."""
-    columns = list(events.columns)
+    """Row values that occur more than once, compared on every column, with their copy count.
+
+    Rows are counted by a hash first, so no task holds whole rows except the few whose hash occurs again;
+    those are compared column by column (NULL equals NULL, NaN equals NaN).
+    """
+    columns = [F.col(f"`{c}`") for c in events.columns]
+    hashed = events.withColumn("_hash", F.xxhash64(*columns))
+    again = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > 1).select("_hash")
     return (
-        events.groupBy(*_row_identity(columns))
+        hashed.join(again, "_hash", "left_semi")
+        .groupBy(*columns)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)
     )

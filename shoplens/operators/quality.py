@@ -53,29 +53,19 @@ def duplicate_events(events: DataFrame) -> DataFrame:
 def quality_report(events: DataFrame, allowed: Sequence[str] = SHOP_EVENT_TYPES) -> DataFrame:
     """One row per source file: NULL counts, repeated rows, unknown event types and bad prices.
 
-    repeated_rows is the file's row count minus its distinct rows; it is
-    computed from the per-value copy counts, so it needs one aggregation of
-    the distinct rows rather than a second pass.
+    repeated_rows is the file's row count minus its distinct rows: what the
+    repeated row values have beyond their first copy.
     """
-    columns = list(events.columns)
     et, price = F.col("event_type"), F.col("price")
-    per_value = events.groupBy(*columns).agg(
-        F.count(F.lit(1)).alias("copies"),
+    counts = events.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in ("event_time", "event_type", "product_id", "price", "user_id", "user_session")],
+        F.count_if(et.isNotNull() & ~et.isin(*allowed)).alias("unknown_types"),
+        F.count_if(price.isNotNull() & (F.isnan(price) | (price <= 0))).alias("bad_prices"),
     )
-    weight = F.col("copies")
-
-    def weighted(cond):
-        return F.sum(F.when(cond, weight).otherwise(F.lit(0))).cast("long")
-
-    return per_value.groupBy("source_file").agg(
-        F.sum(weight).cast("long").alias("total_rows"),
-        weighted(F.col("event_time").isNull()).alias("null_event_time"),
-        weighted(et.isNull()).alias("null_event_type"),
-        weighted(F.col("product_id").isNull()).alias("null_product_id"),
-        weighted(price.isNull()).alias("null_price"),
-        weighted(F.col("user_id").isNull()).alias("null_user_id"),
-        weighted(F.col("user_session").isNull()).alias("null_user_session"),
-        (F.sum(weight) - F.count(F.lit(1))).cast("long").alias("repeated_rows"),
-        weighted(et.isNotNull() & ~et.isin(*allowed)).alias("unknown_types"),
-        weighted(price.isNotNull() & (F.isnan(price) | (price <= 0))).alias("bad_prices"),
+    repeated = duplicate_events(events).groupBy(F.col("source_file").alias("_file")).agg(F.sum(F.col("copies") - 1).alias("repeated_rows"))
+    joined = counts.join(repeated, F.col("source_file").eqNullSafe(F.col("_file")), "left")
+    return joined.select(
+        "source_file", "total_rows", "null_event_time", "null_event_type", "null_product_id", "null_price", "null_user_id",
+        "null_user_session", F.coalesce("repeated_rows", F.lit(0)).cast("long").alias("repeated_rows"), "unknown_types", "bad_prices",
     )

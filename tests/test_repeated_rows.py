@@ -15,3 +15,6 @@ def test_repeated_rows_are_compared_only_where_their_hash_repeats(spark):
     repeated = quality.duplicate_events(events)
     assert "LeftSemi" in repeated._jdf.queryExecution().optimizedPlan().toString()
     assert {(r["product_id"], r["copies"]) for r in repeated.collect()} == {("a", 2), ("b", 2)}
+    report = quality.quality_report(events)
+    assert "LeftSemi" in report._jdf.queryExecution().optimizedPlan().toString()
+    assert report.first()["repeated_rows"] == 2 and report.first()["bad_prices"] == 4

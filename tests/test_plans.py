@@ -78,6 +78,13 @@ def test_layers_are_named_in_the_catalog(spark, deliveries):
     assert _same(spark.table("shop_gold.daily_engagement"), spark.read.parquet(layers.layer_locations(warehouse)["daily_engagement"]))
 
 
+def test_a_file_is_stored_in_one_piece_however_many_tasks_read_it(spark, deliveries):
+    location = scratch_dir() + "/bronze"
+    loads.write_files(deliveries.repartition(6), location)
+    for name in FILES:
+        assert len([f for f in os.listdir(f"{location}/source_file={name}") if f.endswith(".parquet")]) == 1
+
+
 def test_restartable_load_loads_each_file_once(spark, deliveries):
     root = scratch_dir()
     location, ledger = root + "/bronze", root + "/ledger"

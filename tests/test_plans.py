@@ -85,6 +85,12 @@ def test_a_file_is_stored_in_one_piece_however_many_tasks_read_it(spark, deliver
         assert len([f for f in os.listdir(f"{location}/source_file={name}") if f.endswith(".parquet")]) == 1
 
 
+def test_without_requests_all_rows_are_loaded_as_they_are_read(spark, deliveries):
+    rows = layers.without_erased_users(deliveries, scratch_dir())
+    assert "Join" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert _same(rows, deliveries)
+
+
 def test_restartable_load_loads_each_file_once(spark, deliveries):
     root = scratch_dir()
     location, ledger = root + "/bronze", root + "/ledger"

@@ -40,3 +40,4 @@ def test_stream(spark):
     query = landed_csv_files(spark, _landed()).writeStream.format("memory").queryName("quoted").trigger(availableNow=True).start()
     query.awaitTermination(60)
     assert _rows(spark.table("quoted")) == WANTED
+    spark.catalog.dropTempView("quoted")

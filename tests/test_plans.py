@@ -189,3 +189,4 @@ def test_views_answer_sql_and_previews_are_short(spark, golden):
     assert spark.sql("SELECT COUNT(*) AS n FROM golden_events WHERE event_type = 'purchase'").first()["n"] == view.filter("event_type = 'purchase'").count()
     assert preview(view, 3).count() == 3
     assert preview(view.limit(2)).count() == 2
+    spark.catalog.dropTempView("golden_events")

@@ -56,6 +56,7 @@ def test_cluster_session_without_setting_fails_clearly():
 
 
 def test_a_join_asks_for_no_more_partitions_than_its_files(spark, sf0001):
+    spark.catalog.clearCache()  # rows in memory aren't read from files
     events = silver(spark, sf0001)
     joined = events.join(events.groupBy("user_id").count(), "user_id").join(events.groupBy("product_id").agg({"price": "max"}), "product_id")
     size = os.path.getsize(os.path.join(sf0001, "shop_events.parquet"))
@@ -65,6 +66,7 @@ def test_a_join_asks_for_no_more_partitions_than_its_files(spark, sf0001):
 
 
 def test_range_partitions_grow_with_the_size_of_the_files(spark, sf0001):
+    spark.catalog.clearCache()
     events = silver(spark, sf0001)
     assert partitions_for(events) is None  # small: the session's own count applies
     many = partitions_for(events, target_bytes=1024)

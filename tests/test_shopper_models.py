@@ -79,6 +79,7 @@ def test_expected_spend_holds_in_the_backtest(spark, sf001):
 
 
 def test_scoring_uses_promoted_models_only(spark, sf001):
+    earlier = registry.trained_models(spark).filter(F.col("data") == sf001).count()
     features.fit_repurchase_model(spark, sf001)
     first = registry.live_model(spark, sf001)
     registry.add_model(spark, sf001, "rejected", "nowhere", promoted=False)
@@ -91,7 +92,7 @@ def test_scoring_uses_promoted_models_only(spark, sf001):
     assert row["promoted"] == retraining.good_enough(row["candidate_auc"], row["min_auc"])
     live = registry.live_model(spark, sf001)
     assert (live != first) == row["promoted"]
-    assert registry.trained_models(spark).filter(F.col("data") == sf001).count() == 3
+    assert registry.trained_models(spark).filter(F.col("data") == sf001).count() == earlier + 3
     assert features.score_batch(spark, sf001).count() > 0
     assert registry.live_model(spark, sf001) == live
 

@@ -16,8 +16,6 @@ no copy and no first delivery is ever too late, and the stream keeps no state.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +40,9 @@ from shoplens.streaming.ingest import CATCH_UP
 HOURLY_COUNTS_DDL = "hour timestamp, event_type string, events bigint, users bigint"
 EVENT_STORE_DDL = SHOP_EVENTS_DDL + f", {DAY_COLUMN} date, {DELIVERY_COLUMN} string"
 
+# Rows of one day that a task compares and writes at a time; larger days are dealt into slices.
+ROWS_PER_SLICE = 500_000
+
 
 def _batch_name(batch_id: int) -> str:
     return f"batch-{batch_id:012d}"
@@ -117,6 +118,19 @@ def read_hourly_counts(spark: SparkSession, target: str) -> DataFrame:
     )
 
 
+def unseen_rows(rows: DataFrame, earlier: DataFrame, slices: int = 1) -> DataFrame:
+    """The distinct ``rows`` that aren't among ``earlier`` ones; both carry the same columns and their day.
+
+    All rows move between tasks once: a task gets every row of a day, or of one of the ``slices`` that
+    large days are dealt into. The result can be written by day as it lies, in few files.
+    """
+    cols = rows.columns
+    both = rows.withColumn("is_stored", F.lit(False)).unionByName(earlier.withColumn("is_stored", F.lit(True)))
+    dealt = both.withColumn("slice", F.pmod(F.hash(*cols), F.lit(slices))).repartition(DAY_COLUMN, "slice")
+    distinct = dealt.groupBy("slice", *cols).agg(F.max("is_stored").alias("is_stored"))
+    return distinct.filter(~F.col("is_stored")).select(*cols)
+
+
 def dedup_stream(
     events: DataFrame,
     output: str,
@@ -134,15 +148,18 @@ def dedup_stream(
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark, delivery = batch.sparkSession, _batch_name(batch_id)
-        rows = batch.select(*cols).distinct().withColumns({DAY_COLUMN: utc_day("event_time"), DELIVERY_COLUMN: F.lit(delivery)})
+        rows = batch.select(*cols).withColumn(DAY_COLUMN, utc_day("event_time"))
+        # One row per calendar day.
+        day_rows = dict(rows.groupBy(DAY_COLUMN).count().collect())
+        earlier = rows.limit(0)
         if path_exists(spark, output):
-            # One row per calendar day.
-            days = [r[DAY_COLUMN] for r in rows.select(DAY_COLUMN).distinct().collect() if r[DAY_COLUMN]]
-            stored = spark.read.schema(rows.schema).parquet(output).filter(F.col(DAY_COLUMN).isNull() | F.col(DAY_COLUMN).isin(days))
-            earlier = stored.filter(F.col(DELIVERY_COLUMN) != delivery).select(*[F.col(c).alias(f"stored_{c}") for c in cols])
-            same = [F.col(c).eqNullSafe(F.col(f"stored_{c}")) for c in cols]
-            rows = rows.join(earlier, reduce(and_, same), "left_anti")
-        replace_partitions(rows, output, (DAY_COLUMN, DELIVERY_COLUMN))
+            days = [day for day in day_rows if day]
+            schema = rows.withColumn(DELIVERY_COLUMN, F.lit(delivery)).schema
+            stored = spark.read.schema(schema).parquet(output).filter(F.col(DAY_COLUMN).isNull() | F.col(DAY_COLUMN).isin(days))
+            earlier = stored.filter(F.col(DELIVERY_COLUMN) != delivery).select(*rows.columns)
+        slices = -(-max(day_rows.values(), default=1) // ROWS_PER_SLICE)
+        writer = unseen_rows(rows, earlier, slices).withColumn(DELIVERY_COLUMN, F.lit(delivery)).write
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY_COLUMN, DELIVERY_COLUMN).parquet(output)
 
     writer = events.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or CATCH_UP)).start()

@@ -132,6 +132,16 @@ def test_dedup_stream_keeps_a_first_delivery_that_is_months_late(spark):
     assert sorted(r["product_id"] for r in spark.read.parquet(root + "/out").collect()) == ["p1", "p2"]
 
 
+def test_unseen_rows_move_between_tasks_once(spark, everything):
+    cols = [c for c in SHOP_EVENT_COLUMNS if c != "source_file"]
+    rows = everything.select(*cols, F.to_date("event_time").alias("date"))
+    earlier = rows.filter("user_id = '7'")
+    for slices in (1, 3):
+        got = rollups.unseen_rows(rows, earlier, slices)
+        assert _same(got, rows.filter("user_id IS NULL OR user_id <> '7'").distinct())
+        assert got._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_daily_engagement_stream_tracks_moved_first_days(spark, frames, everything):
     root = scratch_dir()
     landing = root + "/landing"
